@@ -246,12 +246,19 @@ def group_cut_points(df: DataFrame, group: str, value: str, n_buckets: int) -> d
 def bucketize_by_group(df: DataFrame, group: str, value: str, cuts: dict, out: str = BUCKET) -> DataFrame:
     """Bucket number of ``value`` under the cut points of its own group.
 
+    ``cuts`` is either a dict of cut points per group or one list shared by
+    every group.
+
     Each group gets its own Bucketizer input column, so the lookup is a binary
     search in the JVM.  Groups without cut points (and an empty ``cuts``) use
     bucket 0.
     """
     if not cuts:
         return df.withColumn(out, F.lit(0.0))
+    if isinstance(cuts, (list, tuple)):
+        splits = [-INF] + list(cuts) + [INF]
+        return Bucketizer(splits=splits, inputCol="_gb_in", outputCol=out, handleInvalid="keep").transform(
+            df.withColumn("_gb_in", finite_double(value))).drop("_gb_in")
     keys = list(cuts)
     ins = [f"_gb_in_{i}" for i in range(len(keys))]
     outs = [f"_gb_out_{i}" for i in range(len(keys))]
@@ -291,3 +298,33 @@ def weight_at_or_below(points: DataFrame, queries: DataFrame, group: str, cuts:
     joined = qrows.join(offsets, on=[group, BUCKET], how="left")
     return joined.select(F.col(group), F.col("_x").alias(value), *qcols,
                          (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in")).alias("w_le"))
+
+
+def row_positions(df: DataFrame, order_cols: Sequence, out: str = "pos") -> DataFrame:
+    """Every row with its 1-based position in the order of ``order_cols`` (which must be unique).
+
+    A global sort range-partitions the rows across tasks (a hot value is split
+    because the sort key includes a unique column), each task numbers its rows
+    with ``monotonically_increasing_id``, and the result is written to the
+    shared folder so the numbering is fixed.  Per-partition row counts (one
+    row per partition) become offsets that are broadcast back.
+    """
+    from prepframe.context import write_table
+
+    numbered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    tab = write_table(numbered, "positions").withColumn("_part", F.shiftrightunsigned("_mid", 33))
+    counts = tab.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    joined = tab.join(F.broadcast(offsets), "_part")
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    return joined.withColumn(out, F.col("_off") + local + 1).drop("_mid", "_part", "_off")
+
+
+def global_cut_points(df: DataFrame, value: str, n_buckets: int) -> list:
+    """Cut points of ``value`` over all rows (``n_buckets - 1`` approximate quantiles)."""
+    if n_buckets <= 1:
+        return []
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    row = df.agg(F.percentile_approx(finite_double(value), probs, max(1000, 10 * n_buckets)).alias("c")).first()
+    return sorted({float(v) for v in (row["c"] or []) if v is not None})
