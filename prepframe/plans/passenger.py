@@ -164,3 +164,28 @@ def passenger_chi_square(spark, base_dir):
 
 def passenger_age_normality(spark, base_dir):
     return hypothesis.shapiro_wilk(clean(spark, base_dir), "age", ["pclass"])
+
+
+def chained_completion(df: DataFrame) -> DataFrame:
+    """Age, fare, siblings and parents by chained equations; sex and port by the class's most frequent value."""
+    from prepframe.operators.chained import chained_impute
+
+    return chained_impute(df, KEY, ["age", "fare", "sibsp", "parch", "pclass"], ["sex", "embarked"],
+                          iterations=5, seed=123, nominal_fill_by=["pclass"])
+
+
+def passenger_chained_impute(spark, base_dir):
+    return chained_completion(clean(spark, base_dir)).select(
+        KEY, "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "age_imputed", "fare_imputed")
+
+
+def passenger_compare_imputations(spark, base_dir):
+    """Missing count, mean and maximum of age: original, median fill, k-NN (k = 10) and chained equations."""
+    df = clean(spark, base_dir)
+    versions = {
+        "original": df,
+        "median": impute.fill_median(df, ["age"]),
+        "knn": knn_impute(df, KEY, "age", KNN_NUMERIC, KNN_NOMINAL, k=10, order_feature="fare"),
+        "chained": chained_completion(df),
+    }
+    return impute.compare_summary(versions, "age")
