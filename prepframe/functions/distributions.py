@@ -17,8 +17,10 @@ Constants:
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -255,6 +257,10 @@ def t_quantile_value(p: float, dof: float | None) -> float | None:
 
 # ---------------------------------------------------------------- UDF forms
 
+# The UDFs below and the pure-Python helpers they call are shipped to the
+# Python workers by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 @pandas_udf(DoubleType())
 def _chi2_sf_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([
