@@ -6,10 +6,10 @@ views named after the tables.  Tests run both and compare.
 
 TUKEY_FENCES_SQL = """
 WITH long AS (
-  UNPIVOT (SELECT COLUMNS(c -> c IN ('lot_frontage','lot_area','mas_vnr_area','bsmt_fin_sf_1','bsmt_fin_sf_2',
-      'bsmt_unf_sf','total_bsmt_sf','first_flr_sf','second_flr_sf','low_qual_fin_sf','gr_liv_area','garage_area',
-      'wood_deck_sf','open_porch_sf','enclosed_porch','three_ssn_porch','screen_porch','pool_area','misc_val',
-      'sale_price')) FROM house_sales)
+  UNPIVOT (SELECT lot_frontage, lot_area, mas_vnr_area, bsmt_fin_sf_1, bsmt_fin_sf_2, bsmt_unf_sf, total_bsmt_sf,
+                  first_flr_sf, second_flr_sf, low_qual_fin_sf, gr_liv_area, garage_area, wood_deck_sf,
+                  open_porch_sf, enclosed_porch, three_ssn_porch, screen_porch, pool_area, misc_val, sale_price
+           FROM house_sales)
   ON COLUMNS(*) INTO NAME column_name VALUE value),
 f AS (SELECT column_name, value FROM long WHERE value IS NOT NULL AND isfinite(value)),
 q AS (SELECT column_name, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
@@ -25,8 +25,8 @@ GROUP BY q.column_name, q.n, q1, q3
 PRICE_MIDRANKS_SQL = """
 SELECT id,
        CASE WHEN sale_price IS NULL OR NOT isfinite(sale_price) THEN NULL
-            ELSE (rank() OVER (PARTITION BY (sale_price IS NULL OR NOT isfinite(sale_price)) ORDER BY sale_price)
-                  + count(*) OVER (PARTITION BY (sale_price IS NULL OR NOT isfinite(sale_price)), sale_price) - 1) / 2.0 + 0.0
+            ELSE rank() OVER (PARTITION BY (sale_price IS NULL OR NOT isfinite(sale_price)) ORDER BY sale_price)
+                 + (count(*) OVER (PARTITION BY (sale_price IS NULL OR NOT isfinite(sale_price)), sale_price) - 1) / 2.0
        END::DOUBLE AS rank
 FROM house_sales
 """
