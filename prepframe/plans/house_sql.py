@@ -100,3 +100,117 @@ SELECT g.bin::INT AS bin, (mn - w / 2) + (g.bin - 1) * w AS lower, (mn - w / 2)
 FROM s, range(1, 31) g(bin) LEFT JOIN c ON c.bin = g.bin
 WHERE w > 0
 """
+
+# Every column of house_sales as text, one row per (row, column), nulls kept.
+_ALL_CELLS = """
+FROM (SELECT COLUMNS(*)::VARCHAR FROM house_sales) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+"""
+
+MISSING_REPORT_SQL = """
+WITH c AS (SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS n_missing, count(*) AS n_rows
+           FROM (""" + _ALL_CELLS + """) GROUP BY column_name)
+SELECT column_name, n_missing::BIGINT AS n_missing, (100.0 * n_missing / n_rows)::DOUBLE AS pct_missing
+FROM c WHERE n_missing > 0
+"""
+
+DISTINCT_COUNTS_SQL = """
+SELECT column_name, (count(DISTINCT v) + (count(*) FILTER (WHERE v IS NULL) > 0)::INT)::BIGINT AS n_distinct
+FROM (""" + _ALL_CELLS + """) GROUP BY column_name
+"""
+
+DOMINANT_SHARE_SQL = """
+WITH c AS (SELECT column_name, v, count(*) AS k FROM (""" + _ALL_CELLS + """) WHERE column_name <> 'id'
+           GROUP BY column_name, v),
+s AS (SELECT column_name, sum(k) FILTER (WHERE v IS NOT NULL) AS n_nonnull,
+             max(k) FILTER (WHERE v IS NOT NULL) AS top_count FROM c GROUP BY column_name)
+SELECT column_name, coalesce(n_nonnull, 0)::BIGINT AS n_nonnull, top_count::BIGINT AS top_count,
+       CASE WHEN n_nonnull > 0 THEN 100.0 * top_count / n_nonnull END::DOUBLE AS dominant_pct
+FROM s
+"""
+
+TABLE_OVERVIEW_SQL = """
+WITH cols AS (SELECT data_type FROM information_schema.columns WHERE table_name = 'house_sales')
+SELECT (SELECT count(*) FROM house_sales)::BIGINT AS n_rows,
+       (SELECT count(*) FROM cols)::INT AS n_columns,
+       (SELECT count(*) FROM cols WHERE data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT',
+                                                     'DOUBLE'))::INT AS n_numeric,
+       (SELECT count(*) FROM cols WHERE data_type = 'VARCHAR')::INT AS n_text,
+       (SELECT count(*) FROM (""" + _ALL_CELLS + """) WHERE v IS NULL)::BIGINT AS missing_cells
+"""
+
+PRICE_BY_MONTH_SQL = """
+SELECT mo_sold,
+       CASE WHEN mo_sold BETWEEN 1 AND 12
+            THEN ['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'][mo_sold] END
+         AS month,
+       count(*)::BIGINT AS n, quantile_cont(sale_price, 0.5)::DOUBLE AS median_price
+FROM house_sales GROUP BY mo_sold
+"""
+
+VIOLATION_SUMMARY_SQL = """
+SELECT rule, rule_text, n_violations::BIGINT AS n_violations, n_unknown::BIGINT AS n_unknown FROM (
+  SELECT 'r1' AS rule, 'sale_price > 0' AS rule_text, count(*) FILTER (WHERE NOT (sale_price > 0)) AS n_violations,
+         count(*) FILTER (WHERE sale_price IS NULL) AS n_unknown FROM house_sales
+  UNION ALL
+  SELECT 'r2', 'lot_area > 0', count(*) FILTER (WHERE NOT (lot_area > 0)),
+         count(*) FILTER (WHERE lot_area IS NULL) FROM house_sales
+  UNION ALL
+  SELECT 'r3', 'total_bsmt_sf >= 0', count(*) FILTER (WHERE NOT (total_bsmt_sf >= 0)),
+         count(*) FILTER (WHERE total_bsmt_sf IS NULL) FROM house_sales
+  UNION ALL
+  SELECT 'r4', 'gr_liv_area >= first_flr_sf', count(*) FILTER (WHERE NOT (gr_liv_area >= first_flr_sf)),
+         count(*) FILTER (WHERE gr_liv_area IS NULL OR first_flr_sf IS NULL) FROM house_sales
+  UNION ALL
+  SELECT 'r5', 'year_built <= yr_sold', count(*) FILTER (WHERE NOT (year_built <= yr_sold)),
+         count(*) FILTER (WHERE year_built IS NULL OR yr_sold IS NULL) FROM house_sales)
+"""
+
+FILL_ABSENT_SQL = """
+SELECT id,
+  CASE WHEN alley IS NULL OR alley = '' THEN 'None' ELSE alley END AS alley,
+  CASE WHEN pool_qc IS NULL OR pool_qc = '' THEN 'None' ELSE pool_qc END AS pool_qc,
+  CASE WHEN fence IS NULL OR fence = '' THEN 'None' ELSE fence END AS fence,
+  CASE WHEN misc_feature IS NULL OR misc_feature = '' THEN 'None' ELSE misc_feature END AS misc_feature,
+  CASE WHEN fireplace_qu IS NULL OR fireplace_qu = '' THEN 'None' ELSE fireplace_qu END AS fireplace_qu,
+  CASE WHEN garage_type IS NULL OR garage_type = '' THEN 'None' ELSE garage_type END AS garage_type,
+  CASE WHEN garage_finish IS NULL OR garage_finish = '' THEN 'None' ELSE garage_finish END AS garage_finish,
+  CASE WHEN garage_qual IS NULL OR garage_qual = '' THEN 'None' ELSE garage_qual END AS garage_qual,
+  CASE WHEN garage_cond IS NULL OR garage_cond = '' THEN 'None' ELSE garage_cond END AS garage_cond,
+  CASE WHEN bsmt_qual IS NULL OR bsmt_qual = '' THEN 'None' ELSE bsmt_qual END AS bsmt_qual,
+  CASE WHEN bsmt_cond IS NULL OR bsmt_cond = '' THEN 'None' ELSE bsmt_cond END AS bsmt_cond,
+  CASE WHEN bsmt_exposure IS NULL OR bsmt_exposure = '' THEN 'None' ELSE bsmt_exposure END AS bsmt_exposure,
+  CASE WHEN bsmt_fin_type_1 IS NULL OR bsmt_fin_type_1 = '' THEN 'None' ELSE bsmt_fin_type_1 END AS bsmt_fin_type_1,
+  CASE WHEN bsmt_fin_type_2 IS NULL OR bsmt_fin_type_2 = '' THEN 'None' ELSE bsmt_fin_type_2 END AS bsmt_fin_type_2,
+  CASE WHEN mas_vnr_type IS NULL OR mas_vnr_type = '' THEN 'None' ELSE mas_vnr_type END AS mas_vnr_type,
+  coalesce(mas_vnr_area, 0)::DOUBLE AS mas_vnr_area,
+  coalesce(garage_yr_blt, 0)::INT AS garage_yr_blt
+FROM house_sales
+"""
+
+PRICE_BY_FLAG_SQL = """
+WITH f AS (
+  SELECT sale_price,
+         CASE WHEN garage_area > 0 THEN 'Sí' WHEN garage_area IS NOT NULL THEN 'No' END AS has_garage,
+         CASE WHEN pool_area > 0 THEN 'Sí' WHEN pool_area IS NOT NULL THEN 'No' END AS has_pool,
+         CASE WHEN fireplaces > 0 THEN 'Sí' WHEN fireplaces IS NOT NULL THEN 'No' END AS has_fireplace,
+         CASE WHEN total_bsmt_sf > 0 THEN 'Sí' WHEN total_bsmt_sf IS NOT NULL THEN 'No' END AS has_basement
+  FROM house_sales),
+long AS (SELECT 'has_garage' AS flag, has_garage AS value, sale_price FROM f
+         UNION ALL SELECT 'has_pool', has_pool, sale_price FROM f
+         UNION ALL SELECT 'has_fireplace', has_fireplace, sale_price FROM f
+         UNION ALL SELECT 'has_basement', has_basement, sale_price FROM f)
+SELECT flag, value, count(*)::BIGINT AS n, quantile_cont(sale_price, 0.5)::DOUBLE AS median_price
+FROM long GROUP BY flag, value
+"""
+
+_MINMAX_COLUMNS = ["sale_price", "gr_liv_area", "lot_area", "total_bsmt_sf", "garage_area"]
+
+MINMAX_SQL = (
+    "WITH s AS (SELECT "
+    + ", ".join(f"min(CASE WHEN isfinite({c}) THEN {c} END) AS mn_{c}, "
+                f"max(CASE WHEN isfinite({c}) THEN {c} END) AS mx_{c}" for c in _MINMAX_COLUMNS)
+    + " FROM house_sales)\nSELECT id, "
+    + ", ".join(f"CASE WHEN {c} IS NULL OR NOT isfinite({c}) THEN NULL WHEN mx_{c} = mn_{c} THEN 0.0 "
+                f"ELSE ({c} - mn_{c}) / (mx_{c} - mn_{c}) END::DOUBLE AS {c}_mm" for c in _MINMAX_COLUMNS)
+    + "\nFROM house_sales, s\n"
+)

@@ -30,3 +30,29 @@ SELECT family_size, survived, n::BIGINT AS n,
        sum(CASE WHEN survived = 1 THEN n ELSE 0 END) OVER (PARTITION BY family_size) / sum(n) OVER (PARTITION BY family_size) AS rate
 FROM c
 """
+
+SURVIVAL_PERCENT_SQL = """
+WITH k AS (SELECT pclass, survived FROM passenger_list WHERE pclass IS NOT NULL AND survived IS NOT NULL),
+grid AS (SELECT a.pclass, b.survived FROM (SELECT DISTINCT pclass FROM k) a, (SELECT DISTINCT survived FROM k) b),
+c AS (SELECT g.pclass, g.survived, count(k.pclass) AS n FROM grid g
+      LEFT JOIN k ON k.pclass = g.pclass AND k.survived = g.survived GROUP BY g.pclass, g.survived)
+SELECT pclass, survived, n::BIGINT AS n, (100.0 * n / sum(n) OVER (PARTITION BY pclass))::DOUBLE AS pct FROM c
+"""
+
+BOAT_LEAKAGE_SQL = """
+WITH k AS (SELECT CASE WHEN boat IS NOT NULL AND trim(boat) <> '' THEN 1 ELSE 0 END AS has_boat, survived
+           FROM passenger_list WHERE survived IS NOT NULL),
+grid AS (SELECT h.has_boat, s.survived FROM (VALUES (0), (1)) h(has_boat), (VALUES (0), (1)) s(survived)),
+c AS (SELECT g.has_boat, g.survived, count(k.survived) AS n FROM grid g
+      LEFT JOIN k ON k.has_boat = g.has_boat AND k.survived = g.survived GROUP BY g.has_boat, g.survived)
+SELECT has_boat::INT AS has_boat, survived::INT AS survived, n::BIGINT AS n,
+       CASE WHEN sum(n) OVER (PARTITION BY survived) > 0
+            THEN 100.0 * n / sum(n) OVER (PARTITION BY survived) END::DOUBLE AS pct_of_outcome
+FROM c
+"""
+
+AGE_BY_CLASS_SQL = """
+WITH a AS (SELECT pclass, TRY_CAST(trim(age) AS DOUBLE) AS age FROM passenger_list)
+SELECT pclass, count(*)::BIGINT AS n_rows, count(age)::BIGINT AS n_age, quantile_cont(age, 0.5)::DOUBLE AS median_age
+FROM a GROUP BY pclass
+"""

@@ -23,6 +23,18 @@ CASES = [
     (passenger.passenger_survival_rate, passenger_sql.SURVIVAL_RATE_SQL),
     (passenger.passenger_relabel, passenger_sql.RELABEL_SQL),
     (passenger.passenger_family_survival, passenger_sql.FAMILY_SURVIVAL_SQL),
+    (house.house_missing_report, house_sql.MISSING_REPORT_SQL),
+    (house.house_distinct_counts, house_sql.DISTINCT_COUNTS_SQL),
+    (house.house_dominant_share, house_sql.DOMINANT_SHARE_SQL),
+    (house.house_table_overview, house_sql.TABLE_OVERVIEW_SQL),
+    (house.house_price_by_month, house_sql.PRICE_BY_MONTH_SQL),
+    (house.house_violation_summary, house_sql.VIOLATION_SUMMARY_SQL),
+    (house.house_fill_absent, house_sql.FILL_ABSENT_SQL),
+    (house.house_price_by_flag, house_sql.PRICE_BY_FLAG_SQL),
+    (house.house_minmax, house_sql.MINMAX_SQL),
+    (passenger.passenger_survival_percent, passenger_sql.SURVIVAL_PERCENT_SQL),
+    (passenger.passenger_boat_leakage, passenger_sql.BOAT_LEAKAGE_SQL),
+    (passenger.passenger_age_by_class, passenger_sql.AGE_BY_CLASS_SQL),
 ]
 
 
