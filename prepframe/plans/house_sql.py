@@ -214,3 +214,110 @@ MINMAX_SQL = (
                 f"ELSE ({c} - mn_{c}) / (mx_{c} - mn_{c}) END::DOUBLE AS {c}_mm" for c in _MINMAX_COLUMNS)
     + "\nFROM house_sales, s\n"
 )
+
+# Integer and double columns of house_sales described one by one (the key and the nominal code left out).
+_DESCRIBED = ["lot_frontage", "lot_area", "overall_qual", "overall_cond", "year_built", "year_remod_add",
+              "mas_vnr_area", "bsmt_fin_sf_1", "bsmt_fin_sf_2", "bsmt_unf_sf", "total_bsmt_sf", "first_flr_sf",
+              "second_flr_sf", "low_qual_fin_sf", "gr_liv_area", "bsmt_full_bath", "bsmt_half_bath", "full_bath",
+              "half_bath", "bedroom_abv_gr", "kitchen_abv_gr", "tot_rms_abv_grd", "fireplaces", "garage_yr_blt",
+              "garage_cars", "garage_area", "wood_deck_sf", "open_porch_sf", "enclosed_porch", "three_ssn_porch",
+              "screen_porch", "pool_area", "misc_val", "mo_sold", "yr_sold", "sale_price"]
+
+DESCRIBE_NUMERIC_SQL = (
+    "WITH long AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c}::DOUBLE AS x FROM house_sales" for c in _DESCRIBED) + "),\n"
+    + """f AS (SELECT column_name, CASE WHEN isfinite(x) THEN x END AS x FROM long),
+m AS (SELECT column_name, avg(x) AS mean FROM f GROUP BY column_name),
+s AS (SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd, min(x) AS min, max(x) AS max,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
+             avg(power(x - m.mean, 2)) AS m2, avg(power(x - m.mean, 3)) AS m3, avg(power(x - m.mean, 4)) AS m4
+      FROM f JOIN m USING (column_name) GROUP BY column_name)
+SELECT column_name, n::BIGINT AS n, mean, median, sd, min, q1, q3, max,
+       CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness,
+       CASE WHEN m2 > 0 THEN m4 / power(m2, 2) END AS kurtosis
+FROM s
+""")
+
+LOG_FEATURES_SQL = """
+SELECT id,
+  CASE WHEN lot_area + 1 > 0 AND isfinite(lot_area) THEN ln(lot_area + 1) END AS lot_area_log,
+  CASE WHEN gr_liv_area + 1 > 0 AND isfinite(gr_liv_area) THEN ln(gr_liv_area + 1) END AS gr_liv_area_log,
+  CASE WHEN lot_frontage + 1 > 0 AND isfinite(lot_frontage) THEN ln(lot_frontage + 1) END AS lot_frontage_log,
+  CASE WHEN mas_vnr_area + 1 > 0 AND isfinite(mas_vnr_area) THEN ln(mas_vnr_area + 1) END AS mas_vnr_area_log,
+  CASE WHEN total_bsmt_sf + 1 > 0 AND isfinite(total_bsmt_sf) THEN ln(total_bsmt_sf + 1) END AS total_bsmt_sf_log,
+  CASE WHEN garage_area + 1 > 0 AND isfinite(garage_area) THEN ln(garage_area + 1) END AS garage_area_log,
+  CASE WHEN sale_price > 0 AND isfinite(sale_price) THEN ln(sale_price) END AS log_sale_price
+FROM house_sales
+"""
+
+_CLAMPED = ["sale_price", "lot_area", "lot_frontage", "gr_liv_area", "total_bsmt_sf", "garage_area", "mas_vnr_area"]
+
+WINSORIZE_SQL = (
+    "WITH b AS (SELECT "
+    + ", ".join(f"quantile_cont(CASE WHEN isfinite({c}) THEN {c} END, 0.01) AS lo_{c}, "
+                f"quantile_cont(CASE WHEN isfinite({c}) THEN {c} END, 0.99) AS hi_{c}" for c in _CLAMPED)
+    + " FROM house_sales)\nSELECT id, "
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN NULL ELSE greatest(lo_{c}, least({c}, hi_{c})) END AS {c}"
+                for c in _CLAMPED)
+    + "\nFROM house_sales, b\n"
+)
+
+NEIGHBORHOOD_ORDER_SQL = """
+WITH g AS (SELECT neighborhood, quantile_cont(sale_price, 0.5) AS median_price FROM house_sales
+           WHERE neighborhood IS NOT NULL GROUP BY neighborhood)
+SELECT neighborhood, median_price::DOUBLE AS median_price,
+       (row_number() OVER (ORDER BY median_price ASC NULLS LAST, neighborhood COLLATE "binary"))::INT AS position
+FROM g
+"""
+
+ORDINAL_CODES_SQL = """
+WITH lv AS (SELECT scale, level, position FROM level_orders),
+h AS (SELECT id, exter_qual, exter_cond, bsmt_qual, bsmt_cond, heating_qc, kitchen_qual, fireplace_qu, garage_qual,
+             garage_cond, bsmt_exposure, garage_finish, paved_drive FROM house_sales)
+SELECT id,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.exter_qual, 'None')) AS exter_qual,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.exter_cond, 'None')) AS exter_cond,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.bsmt_qual, 'None')) AS bsmt_qual,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.bsmt_cond, 'None')) AS bsmt_cond,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.heating_qc, 'None')) AS heating_qc,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.kitchen_qual, 'None')) AS kitchen_qual,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.fireplace_qu, 'None')) AS fireplace_qu,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.garage_qual, 'None')) AS garage_qual,
+  (SELECT position FROM lv WHERE scale = 'quality' AND level = coalesce(h.garage_cond, 'None')) AS garage_cond,
+  (SELECT position FROM lv WHERE scale = 'exposure' AND level = coalesce(h.bsmt_exposure, 'None')) AS bsmt_exposure,
+  (SELECT position FROM lv WHERE scale = 'garage_finish' AND level = coalesce(h.garage_finish, 'None'))
+    AS garage_finish,
+  (SELECT position FROM lv WHERE scale = 'paved' AND level = h.paved_drive) AS paved_drive
+FROM h
+"""
+
+ONE_HOT_SQL = """
+WITH lv AS (
+  SELECT 'bldg_type' AS source_column, level FROM (
+    SELECT level, row_number() OVER (ORDER BY level COLLATE "binary") AS k
+    FROM (SELECT DISTINCT bldg_type AS level FROM house_sales WHERE bldg_type IS NOT NULL)) WHERE k > 1
+  UNION ALL
+  SELECT 'sale_condition', level FROM (
+    SELECT level, row_number() OVER (ORDER BY level COLLATE "binary") AS k
+    FROM (SELECT DISTINCT sale_condition AS level FROM house_sales WHERE sale_condition IS NOT NULL)) WHERE k > 1)
+SELECT h.id, lv.source_column, lv.source_column || '_' || lv.level AS dummy_name,
+       (CASE lv.source_column WHEN 'bldg_type' THEN h.bldg_type ELSE h.sale_condition END = lv.level)::INT AS value
+FROM house_sales h, lv
+"""
+
+TOP_LEVELS_SQL = """
+WITH c AS (SELECT column_name, v AS level, count(*) AS n
+      FROM (FROM (SELECT ms_zoning, street, alley, lot_shape, land_contour, utilities, lot_config, land_slope,
+                         neighborhood, condition_1, condition_2, bldg_type, house_style, roof_style, roof_matl,
+                         exterior_1st, exterior_2nd, mas_vnr_type, exter_qual, exter_cond, foundation, bsmt_qual,
+                         bsmt_cond, bsmt_exposure, bsmt_fin_type_1, bsmt_fin_type_2, heating, heating_qc,
+                         central_air, electrical, kitchen_qual, functional, fireplace_qu, garage_type,
+                         garage_finish, garage_qual, garage_cond, paved_drive, pool_qc, fence, misc_feature,
+                         sale_type, sale_condition FROM house_sales)
+            UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+      GROUP BY column_name, v),
+r AS (SELECT column_name, level, n,
+             row_number() OVER (PARTITION BY column_name ORDER BY n DESC, level COLLATE "binary" ASC NULLS LAST) AS rank
+      FROM c)
+SELECT column_name, rank::INT AS rank, level, n::BIGINT AS n FROM r WHERE rank <= 15
+"""

@@ -56,3 +56,43 @@ WITH a AS (SELECT pclass, TRY_CAST(trim(age) AS DOUBLE) AS age FROM passenger_li
 SELECT pclass, count(*)::BIGINT AS n_rows, count(age)::BIGINT AS n_age, quantile_cont(age, 0.5)::DOUBLE AS median_age
 FROM a GROUP BY pclass
 """
+
+# White space trimmed from text cells: space, tab, line feed, carriage return, vertical tab, form feed.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+# A decimal number: optional sign, digits with an optional point (or a leading point), optional exponent.
+_NUMBER = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+_TYPED = f"""
+WITH t AS (SELECT row_id, pclass, survived, trim(sex, {_WS}) AS sex, trim(age, {_WS}) AS age, sibsp, parch,
+                  replace(trim(fare, {_WS}), ',', '.') AS fare, trim(embarked, {_WS}) AS embarked
+           FROM passenger_list)
+SELECT row_id, pclass, survived, nullif(sex, '') AS sex,
+       CASE WHEN regexp_matches(age, {_NUMBER}) THEN TRY_CAST(age AS DOUBLE) END AS age, sibsp, parch,
+       CASE WHEN regexp_matches(fare, {_NUMBER}) THEN TRY_CAST(fare AS DOUBLE) END AS fare,
+       nullif(embarked, '') AS embarked
+FROM t
+"""
+
+LOAD_CLEAN_SQL = _TYPED
+
+NUMERIC_SUMMARY_SQL = f"""
+WITH t AS ({_TYPED}),
+long AS (SELECT 'age' AS variable, age AS v FROM t UNION ALL SELECT 'fare', fare FROM t
+         UNION ALL SELECT 'sibsp', sibsp::DOUBLE FROM t UNION ALL SELECT 'parch', parch::DOUBLE FROM t
+         UNION ALL SELECT 'pclass', pclass::DOUBLE FROM t)
+SELECT variable, min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, avg(v) AS mean,
+       quantile_cont(v, 0.75) AS q3, max(v) AS max, count(*) FILTER (WHERE v IS NULL)::BIGINT AS n_missing
+FROM long GROUP BY variable
+"""
+
+MISSING_REPORT_SQL = f"""
+WITH cols AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'passenger_list'),
+cells AS (FROM (SELECT COLUMNS(*)::VARCHAR FROM passenger_list)
+          UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+c AS (SELECT cells.column_name,
+             count(*) FILTER (WHERE v IS NULL OR (cols.data_type = 'VARCHAR' AND trim(v, {_WS}) = '')) AS n_missing,
+             count(*) AS n_rows
+      FROM cells JOIN cols USING (column_name) GROUP BY cells.column_name)
+SELECT column_name, n_missing::BIGINT AS n_missing, (100.0 * n_missing / n_rows)::DOUBLE AS pct_missing FROM c
+"""

@@ -35,6 +35,16 @@ CASES = [
     (passenger.passenger_survival_percent, passenger_sql.SURVIVAL_PERCENT_SQL),
     (passenger.passenger_boat_leakage, passenger_sql.BOAT_LEAKAGE_SQL),
     (passenger.passenger_age_by_class, passenger_sql.AGE_BY_CLASS_SQL),
+    (passenger.passenger_load_clean, passenger_sql.LOAD_CLEAN_SQL),
+    (passenger.passenger_numeric_summary, passenger_sql.NUMERIC_SUMMARY_SQL),
+    (passenger.passenger_missing_report, passenger_sql.MISSING_REPORT_SQL),
+    (house.house_describe_numeric, house_sql.DESCRIBE_NUMERIC_SQL),
+    (house.house_log_features, house_sql.LOG_FEATURES_SQL),
+    (house.house_winsorize, house_sql.WINSORIZE_SQL),
+    (house.house_neighborhood_order, house_sql.NEIGHBORHOOD_ORDER_SQL),
+    (house.house_ordinal_codes, house_sql.ORDINAL_CODES_SQL),
+    (house.house_one_hot, house_sql.ONE_HOT_SQL),
+    (house.house_top_levels, house_sql.TOP_LEVELS_SQL),
 ]
 
 
