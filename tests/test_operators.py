@@ -341,3 +341,40 @@ def test_rules_flag_and_localize_minimal_fields(spark):
     assert {k for k, _ in fields} == {1, 2}
     sizes = {r[0]: (len(r[1]) if isinstance(r[1], list) else 1) for r in located}
     assert sizes == {1: 1, 2: 1}
+
+
+SIX = [1.0, 2.0, 2.0, 4.0, 9.0, 30.0]
+
+
+@pytest.fixture(scope="module")
+def six(spark):
+    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(SIX)], "id long, x double")
+
+
+def test_six_values_adjusted_fences(six):
+    r = outliers.adjusted_fences(six, ["x"]).first()
+    assert (r["lower"], r["upper"]) == pytest.approx((1.504644, 81.267399), abs=1e-6)
+    assert (r["n_low"], r["n_high"]) == (1, 0)
+
+
+def test_six_values_winsorized(six):
+    got = [r["x"] for r in outliers.winsorize(six, ["x"], 0.01, 0.99).orderBy("id").collect()]
+    assert got == pytest.approx([1.05, 2.0, 2.0, 4.0, 9.0, 28.95])
+
+
+def test_six_values_midranks(six):
+    got = [r["rank"] for r in ranks.midranks(six, "x", "id").orderBy("id").collect()]
+    assert got == [1.0, 2.5, 2.5, 4.0, 5.0, 6.0]
+
+
+def test_six_values_shape_and_quartiles(six):
+    r = outliers.outlier_report(six, ["x"]).first()
+    assert r["q3"] == pytest.approx(7.75)
+    assert r["skewness"] == pytest.approx(1.549, abs=1e-3)
+
+
+def test_hinges_differ_from_quartiles(spark):
+    # n = 6: d = floor(9 / 2) / 2 = 2, hinges are the 2nd and 5th order statistics.
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(SIX)], "id long, x double")
+    r = outliers.hinges(outliers.rank_table(df, ["x"])).first()
+    assert (r["hinge_lo"], r["hinge_hi"]) == (2.0, 9.0)
