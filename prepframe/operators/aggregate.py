@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from prepframe.functions.columns import finite_double
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating null as an ordinary value; keeps the left key columns."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
+                    small_right: bool = False) -> DataFrame:
+    """Join on ``keys`` treating null as an ordinary value; keeps the left key columns.
+
+    ``small_right`` marks ``right`` as a per-group statistics table (one row per
+    group), which is broadcast instead of shuffling ``left``.
+    """
     keys = list(keys)
     if not keys:
         return left.crossJoin(F.broadcast(right))
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
+    r = F.broadcast(r) if small_right else r
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(r[f"_r_{k}"])

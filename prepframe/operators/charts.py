@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from prepframe.functions.columns import finite_double
 from prepframe.functions.distributions import SQRT_2PI, normal_pdf, normal_quantile, normal_quantile_value
-from prepframe.operators.aggregate import _null_safe_join as aggregate_null_safe
+from prepframe.operators.aggregate import null_safe_join
 from prepframe.operators.aggregate import stats_join
 from prepframe.operators.outliers import count_outside, quartiles, weighted_moments
 from prepframe.operators.ranks import prefix_counts, row_positions, value_ranks
@@ -85,11 +85,11 @@ def group_density(df: DataFrame, col: str, by: Sequence[str] = (), adjust: float
     ranked, _ = value_ranks(base, col, groups)
     q = quartiles(ranked, groups).drop("n")
     mom = weighted_moments(ranked, groups).select(*groups, "n", "sd", "min", "max")
-    st = aggregate_null_safe(q, mom, groups)
+    st = null_safe_join(q, mom, groups)
     st = st.where(F.col("n") >= 2).withColumn("bw", _bandwidth(F.col("n"), F.col("sd"), F.col("q3") - F.col("q1"), adjust))
     st = st.withColumns({"start": F.col("min") - 3 * F.col("bw"),
                          "step": (F.col("max") - F.col("min") + 6 * F.col("bw")) / (points - 1)})
-    d = aggregate_null_safe(ranked.select(*groups, "value", F.col("n").alias("w")),
+    d = null_safe_join(ranked.select(*groups, "value", F.col("n").alias("w")),
                             st.select(*groups, "bw", "start", "step"), groups, how="inner")
     j_lo = F.greatest(F.ceil((F.col("value") - KERNEL_REACH * F.col("bw") - F.col("start")) / F.col("step")), F.lit(0))
     j_hi = F.least(F.floor((F.col("value") + KERNEL_REACH * F.col("bw") - F.col("start")) / F.col("step")),
@@ -100,7 +100,7 @@ def group_density(df: DataFrame, col: str, by: Sequence[str] = (), adjust: float
     sums = terms.groupBy(*groups, "j").agg(F.sum(F.col("w") * normal_pdf((gx - F.col("value")) / F.col("bw"))).alias("_s"))
     grid = st.select(*groups, "n", "bw", "start", "step", "q1", "median", "q3",
                      F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-    out = aggregate_null_safe(grid, sums, groups + ["j"])
+    out = null_safe_join(grid, sums, groups + ["j"])
     return out.select(*by, (F.col("j") + 1).cast("int").alias("point"),
                       (F.col("start") + F.col("j") * F.col("step")).alias("x"),
                       (F.coalesce(F.col("_s"), F.lit(0.0)) / (F.col("n") * F.col("bw"))).alias("density"),
@@ -116,13 +116,13 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), coef: float = 1.5
         ranked = ranked.withColumn("_all", F.lit(1))
     q = quartiles(ranked, groups).withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumns({"lo": F.col("q1") - coef * F.col("iqr"), "hi": F.col("q3") + coef * F.col("iqr")})
-    d = ranked.join(F.broadcast(q.select(*groups, "lo", "hi")), groups)
+    d = null_safe_join(ranked, q.select(*groups, "lo", "hi"), groups, "inner", small_right=True)
     wh = d.groupBy(*groups).agg(
         F.min(F.when(F.col("value") >= F.col("lo"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("hi"), F.col("value"))).alias("upper_whisker"),
         F.sum(F.when((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")), F.col("n"))
               .otherwise(0)).cast("bigint").alias("n_out"))
-    out = q.join(wh, groups)
+    out = null_safe_join(q, wh, groups, "inner")
     cols = [*by, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_out"]
     return out.select(*cols)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import finite_double
-from prepframe.operators.aggregate import _null_safe_join, stats_join
+from prepframe.operators.aggregate import null_safe_join, stats_join
 from prepframe.operators.ranks import group_quantiles
 
 
@@ -78,7 +78,7 @@ def fill_group_median(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """
     by = list(by)
     med = group_quantiles(df, col, [0.5], ["_gmed"], by=by).drop("n")
-    joined = _null_safe_join(df, med, by)
+    joined = null_safe_join(df, med, by)
     return joined.withColumn(col, F.coalesce(F.col(col).cast("double"), F.col("_gmed"))).drop("_gmed")
 
 
@@ -92,7 +92,7 @@ def group_modes(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
 def fill_group_mode(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """Fill nulls in ``col`` with its group's most frequent value."""
     by = list(by)
-    joined = _null_safe_join(df, group_modes(df, col, by), by)
+    joined = null_safe_join(df, group_modes(df, col, by), by)
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_gmode"))).drop("_gmode")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from prepframe.context import write_table
 from prepframe.functions.columns import finite_double
-from prepframe.operators.aggregate import stats_join
+from prepframe.operators.aggregate import null_safe_join, stats_join
 from prepframe.operators.medcouple import medcouple_from_ranks
 from prepframe.operators.ranks import (long_values, order_statistics, prefix_counts,
                                        quantiles_from_ranks)
@@ -73,7 +73,7 @@ def weighted_moments(ranked: DataFrame, groups: Sequence[str] = (NAME,)) -> Data
     base = ranked.groupBy(*groups).agg(
         F.sum("n").alias("_n"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("_mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    d = ranked.join(F.broadcast(base), groups)
+    d = null_safe_join(ranked, base, groups, "inner", small_right=True)
     dev = F.col("value") - F.col("_mean")
     mom = d.groupBy(*groups).agg(
         F.first("_n").alias("n"), F.first("_mean").alias("mean"), F.first("min").alias("min"),
@@ -98,7 +98,7 @@ def count_outside(ranked: DataFrame, fences: DataFrame, groups: Sequence[str],
     A null bound counts nothing on its side.
     """
     groups = list(groups)
-    d = ranked.join(F.broadcast(fences), groups)
+    d = null_safe_join(ranked, fences, groups, "inner", small_right=True)
     aggs = []
     for out, lo, hi in bounds:
         outside = F.coalesce(F.col("value") < F.col(lo), F.lit(False)) if lo else F.lit(False)

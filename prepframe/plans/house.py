@@ -121,7 +121,7 @@ def _group_median(df: DataFrame, col: str, by: list[str], name: str) -> DataFram
     """Rows and exact median of ``col`` per group; groups without a value keep a null median."""
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     med = group_quantiles(df, col, [0.5], [name], by=by).drop("n")
-    return aggregate._null_safe_join(counts, med, by)
+    return aggregate.null_safe_join(counts, med, by)
 
 
 def house_price_by_neighborhood(spark, base_dir):
@@ -131,7 +131,7 @@ def house_price_by_neighborhood(spark, base_dir):
                                            F.avg(price).alias("mean"), F.max(price).alias("max"),
                                            F.stddev_samp(price).alias("sd"))
     q = group_quantiles(df, "sale_price", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=["neighborhood"]).drop("n")
-    out = aggregate._null_safe_join(stats, q, ["neighborhood"])
+    out = aggregate.null_safe_join(stats, q, ["neighborhood"])
     return out.select("neighborhood", "n", "min", "q1", "median", "mean", "q3", "max", "sd")
 
 

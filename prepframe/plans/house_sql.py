@@ -321,3 +321,75 @@ r AS (SELECT column_name, level, n,
       FROM c)
 SELECT column_name, rank::INT AS rank, level, n::BIGINT AS n FROM r WHERE rank <= 15
 """
+
+PRICE_TERCILES_SQL = """
+WITH b AS (SELECT quantile_cont(p, 0.0) AS b0, quantile_cont(p, 0.33) AS b1, quantile_cont(p, 0.66) AS b2,
+                  quantile_cont(p, 1.0) AS b3
+           FROM (SELECT CASE WHEN isfinite(sale_price) THEN sale_price END AS p FROM house_sales))
+SELECT id, CASE WHEN sale_price IS NULL OR NOT isfinite(sale_price) THEN NULL
+                WHEN sale_price >= b0 AND sale_price <= b1 THEN 'Bajo'
+                WHEN sale_price > b1 AND sale_price <= b2 THEN 'Medio'
+                WHEN sale_price > b2 AND sale_price <= b3 THEN 'Alto' END AS price_range
+FROM house_sales, b
+"""
+
+BOX_STATS_SQL = """
+WITH v AS (SELECT overall_qual, sale_price AS v FROM house_sales WHERE isfinite(sale_price)),
+q AS (SELECT overall_qual, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY overall_qual)
+SELECT q.overall_qual, q.n::BIGINT AS n, q.q1, q.median, q.q3,
+       min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT AS n_out
+FROM q JOIN v ON v.overall_qual IS NOT DISTINCT FROM q.overall_qual
+GROUP BY q.overall_qual, q.n, q.q1, q.median, q.q3
+"""
+
+LONG_FORM_SQL = """
+FROM (SELECT id, lot_frontage, lot_area, mas_vnr_area, bsmt_fin_sf_1, bsmt_fin_sf_2, bsmt_unf_sf, total_bsmt_sf,
+             first_flr_sf, second_flr_sf, low_qual_fin_sf, gr_liv_area, garage_area, wood_deck_sf, open_porch_sf,
+             enclosed_porch, three_ssn_porch, screen_porch, pool_area, misc_val, sale_price FROM house_sales)
+UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (id))))
+SELECT id, variable, value
+"""
+
+SLOPE_BY_QUALITY_SQL = """
+WITH xy AS (SELECT overall_qual, gr_liv_area AS x, sale_price AS y FROM house_sales
+            WHERE isfinite(gr_liv_area) AND isfinite(sale_price)),
+s AS (SELECT overall_qual, count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+             avg(x) AS mx, avg(y) AS my FROM xy GROUP BY overall_qual HAVING count(*) >= 2)
+SELECT overall_qual, n::BIGINT AS n, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope,
+       CASE WHEN sxx > 0 THEN my - sxy / sxx * mx END AS intercept,
+       CASE WHEN sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
+FROM s
+"""
+
+PRICE_CORRELATION_RANK_SQL = (
+    "WITH c AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, "
+        f"regr_sxy(CASE WHEN isfinite(sale_price) THEN sale_price END, CASE WHEN isfinite({c}) THEN {c} END) AS sxy, "
+        f"regr_sxx(CASE WHEN isfinite(sale_price) THEN sale_price END, CASE WHEN isfinite({c}) THEN {c} END) AS sxx, "
+        f"regr_syy(CASE WHEN isfinite(sale_price) THEN sale_price END, CASE WHEN isfinite({c}) THEN {c} END) AS syy, "
+        f"regr_count(CASE WHEN isfinite(sale_price) THEN sale_price END, CASE WHEN isfinite({c}) THEN {c} END) AS n "
+        f"FROM house_sales" for c in _DESCRIBED if c != "sale_price") + "),\n"
+    + """r AS (SELECT column_name, sxy / sqrt(sxx * syy) AS r FROM c WHERE n >= 2 AND sxx > 0 AND syy > 0)
+SELECT (row_number() OVER (ORDER BY abs(r) DESC, column_name COLLATE "binary"))::INT AS rank, column_name, r
+FROM r ORDER BY abs(r) DESC, column_name COLLATE "binary" LIMIT 10
+""")
+
+_MODE_FILLED = ["electrical", "ms_zoning", "functional", "kitchen_qual", "exterior_1st", "exterior_2nd", "sale_type",
+                "utilities"]
+
+FILL_MODE_SQL = (
+    "SELECT id, " + ", ".join(
+        f"coalesce({c}, (SELECT {c} FROM house_sales WHERE {c} IS NOT NULL GROUP BY {c} "
+        f"ORDER BY count(*) DESC, {c} COLLATE \"binary\" LIMIT 1)) AS {c}" for c in _MODE_FILLED)
+    + "\nFROM house_sales\n"
+)
+
+LOW_VARIANCE_COLUMNS_SQL = (
+    "WITH v AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, var_samp(CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE END) AS variance "
+        f"FROM house_sales" for c in ["ms_subclass", *_DESCRIBED]) + ")\n"
+    + "SELECT column_name, variance FROM v WHERE variance < 1 OR variance IS NULL\n"
+)

@@ -100,7 +100,7 @@ def passenger_age_by_class(spark, base_dir):
     counts = df.groupBy("pclass").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                                       F.count("age").cast("bigint").alias("n_age"))
     med = group_quantiles(df, "age", [0.5], ["median_age"], by=["pclass"]).drop("n")
-    return aggregate._null_safe_join(counts, med, ["pclass"]).select("pclass", "n_rows", "n_age", "median_age")
+    return aggregate.null_safe_join(counts, med, ["pclass"]).select("pclass", "n_rows", "n_age", "median_age")
 
 
 def passenger_fare_box_stats(spark, base_dir):

@@ -96,3 +96,50 @@ c AS (SELECT cells.column_name,
       FROM cells JOIN cols USING (column_name) GROUP BY cells.column_name)
 SELECT column_name, n_missing::BIGINT AS n_missing, (100.0 * n_missing / n_rows)::DOUBLE AS pct_missing FROM c
 """
+
+FILL_FARE_PORT_SQL = f"""
+WITH t AS ({_TYPED}),
+m AS (SELECT quantile_cont(fare, 0.5) AS med FROM t),
+p AS (SELECT embarked AS port FROM t WHERE embarked IS NOT NULL GROUP BY embarked
+      ORDER BY count(*) DESC, embarked COLLATE "binary" LIMIT 1)
+SELECT row_id, coalesce(fare, (SELECT med FROM m))::DOUBLE AS fare, coalesce(embarked, (SELECT port FROM p)) AS embarked
+FROM t
+"""
+
+GROUP_MODE_EMBARKED_SQL = f"""
+WITH t AS ({_TYPED}),
+c AS (SELECT pclass, embarked, row_number() OVER (PARTITION BY pclass ORDER BY count(*) DESC,
+                                                  embarked COLLATE "binary") AS r
+      FROM t WHERE embarked IS NOT NULL GROUP BY pclass, embarked)
+SELECT t.row_id, coalesce(t.embarked, c.embarked) AS embarked
+FROM t LEFT JOIN c ON c.pclass IS NOT DISTINCT FROM t.pclass AND c.r = 1
+"""
+
+OUTCOME_SHARES_SQL = f"""
+WITH t AS ({_TYPED}),
+c AS (SELECT pclass, sex, survived, count(*) AS n FROM t
+      WHERE sex IS NOT NULL AND pclass IS NOT NULL AND survived IS NOT NULL GROUP BY pclass, sex, survived)
+SELECT pclass, sex, survived, n::BIGINT AS n, (n / sum(n) OVER (PARTITION BY pclass, sex))::DOUBLE AS share FROM c
+"""
+
+AGE_HISTOGRAM_SQL = f"""
+WITH t AS (SELECT age FROM ({_TYPED}) WHERE age IS NOT NULL),
+b AS (SELECT ceil(age / 0.5 - 0.5)::BIGINT AS k FROM t),
+s AS (SELECT min(k) AS k0, max(k) AS k1, count(*) AS n FROM b),
+c AS (SELECT k, count(*) AS cnt FROM b GROUP BY k)
+SELECT (g.k * 0.5)::DOUBLE AS center, coalesce(c.cnt, 0)::BIGINT AS count,
+       (coalesce(c.cnt, 0) / (s.n * 0.5))::DOUBLE AS density
+FROM s, range(s.k0, s.k1 + 1) g(k) LEFT JOIN c ON c.k = g.k
+"""
+
+FARE_BOX_STATS_SQL = f"""
+WITH v AS (SELECT pclass, log10(fare) AS v FROM ({_TYPED}) WHERE fare > 0),
+q AS (SELECT pclass, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY pclass)
+SELECT q.pclass, q.n::BIGINT AS n, q.q1, q.median, q.q3,
+       min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT AS n_out
+FROM q JOIN v ON v.pclass IS NOT DISTINCT FROM q.pclass
+GROUP BY q.pclass, q.n, q.q1, q.median, q.q3
+"""

@@ -45,6 +45,18 @@ CASES = [
     (house.house_ordinal_codes, house_sql.ORDINAL_CODES_SQL),
     (house.house_one_hot, house_sql.ONE_HOT_SQL),
     (house.house_top_levels, house_sql.TOP_LEVELS_SQL),
+    (passenger.passenger_fill_fare_port, passenger_sql.FILL_FARE_PORT_SQL),
+    (passenger.passenger_group_mode_embarked, passenger_sql.GROUP_MODE_EMBARKED_SQL),
+    (passenger.passenger_outcome_shares, passenger_sql.OUTCOME_SHARES_SQL),
+    (passenger.passenger_age_histogram, passenger_sql.AGE_HISTOGRAM_SQL),
+    (passenger.passenger_fare_box_stats, passenger_sql.FARE_BOX_STATS_SQL),
+    (house.house_price_terciles, house_sql.PRICE_TERCILES_SQL),
+    (house.house_box_stats, house_sql.BOX_STATS_SQL),
+    (house.house_long_form, house_sql.LONG_FORM_SQL),
+    (house.house_slope_by_quality, house_sql.SLOPE_BY_QUALITY_SQL),
+    (house.house_price_correlation_rank, house_sql.PRICE_CORRELATION_RANK_SQL),
+    (house.house_fill_mode, house_sql.FILL_MODE_SQL),
+    (house.house_low_variance_columns, house_sql.LOW_VARIANCE_COLUMNS_SQL),
 ]
 
 
