@@ -393,3 +393,56 @@ LOW_VARIANCE_COLUMNS_SQL = (
         f"FROM house_sales" for c in ["ms_subclass", *_DESCRIBED]) + ")\n"
     + "SELECT column_name, variance FROM v WHERE variance < 1 OR variance IS NULL\n"
 )
+
+DERIVED_FEATURES_SQL = """
+SELECT id, (yr_sold - year_built)::INT AS house_age, (yr_sold - year_remod_add)::INT AS remod_age,
+       total_bsmt_sf + first_flr_sf + second_flr_sf AS total_sf,
+       full_bath + 0.5 * half_bath + bsmt_full_bath + 0.5 * bsmt_half_bath AS total_baths,
+       open_porch_sf + enclosed_porch + three_ssn_porch + screen_porch AS total_porch_sf,
+       overall_qual * (total_bsmt_sf + first_flr_sf + second_flr_sf) AS qual_sf,
+       overall_qual * gr_liv_area AS qual_gr_liv, (overall_qual * overall_cond)::INT AS overall_score,
+       CASE WHEN pool_area > 0 THEN 'Sí' WHEN pool_area IS NOT NULL THEN 'No' END AS has_pool,
+       CASE WHEN garage_area > 0 THEN 'Sí' WHEN garage_area IS NOT NULL THEN 'No' END AS has_garage,
+       CASE WHEN fireplaces > 0 THEN 'Sí' WHEN fireplaces IS NOT NULL THEN 'No' END AS has_fireplace,
+       CASE WHEN total_bsmt_sf > 0 THEN 'Sí' WHEN total_bsmt_sf IS NOT NULL THEN 'No' END AS has_basement,
+       CASE WHEN year_remod_add > year_built THEN 'Sí'
+            WHEN year_remod_add IS NOT NULL AND year_built IS NOT NULL THEN 'No' END AS remodeled
+FROM house_sales
+"""
+
+LOCALIZE_ERRORS_SQL = """
+WITH f AS (
+  SELECT id, list_filter([CASE WHEN NOT (lot_area > 0) THEN 'lot_area' END,
+                          CASE WHEN NOT (year_built <= yr_sold) THEN 'year_built' END,
+                          CASE WHEN NOT (total_bsmt_sf >= 0) THEN 'total_bsmt_sf' END,
+                          CASE WHEN NOT (gr_liv_area >= first_flr_sf) THEN 'first_flr_sf' END,
+                          CASE WHEN NOT (sale_price > 0) THEN 'sale_price' END], lambda x: x IS NOT NULL) AS fields
+  FROM house_sales)
+SELECT id, fields, len(fields)::INT AS weight FROM f WHERE len(fields) > 0
+"""
+
+WINSORIZE_EFFECT_SQL = (
+    "WITH long AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS x FROM house_sales WHERE isfinite({c})" for c in _CLAMPED) + "),\n"
+    + """b AS (SELECT column_name, quantile_cont(x, 0.01) AS lo, quantile_cont(x, 0.99) AS hi FROM long GROUP BY column_name),
+both_phases AS (SELECT column_name, 'before' AS phase, x FROM long
+                UNION ALL
+                SELECT column_name, 'after', greatest(lo, least(x, hi)) FROM long JOIN b USING (column_name)),
+m AS (SELECT column_name, phase, avg(x) AS mean, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+      FROM both_phases GROUP BY column_name, phase)
+SELECT column_name, phase, max(x) AS max, stddev_samp(x) AS sd,
+       CASE WHEN avg(power(x - mean, 2)) > 0 THEN avg(power(x - mean, 3)) / power(avg(power(x - mean, 2)), 1.5) END
+         AS skewness,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))::BIGINT AS n_tukey
+FROM both_phases JOIN m USING (column_name, phase)
+GROUP BY column_name, phase
+""")
+
+BOXCOX_PROFILE_SQL = """
+WITH v AS (SELECT sale_price AS x FROM house_sales WHERE isfinite(sale_price) AND sale_price > 0),
+g AS (SELECT exp(avg(ln(x))) AS g, count(*) AS n FROM v),
+lam AS (SELECT (i / 10.0)::DOUBLE AS lam FROM range(-20, 21) r(i)),
+y AS (SELECT lam, CASE WHEN lam = 0 THEN ln(x / g) ELSE (power(x / g, lam) - 1) / lam END AS y FROM v, g, lam),
+ll AS (SELECT lam, -(any_value(g.n) / 2.0) * ln(var_pop(y) * any_value(g.n)) AS loglik FROM y, g GROUP BY lam)
+SELECT lam AS "lambda", loglik, row_number() OVER (ORDER BY loglik DESC, lam) = 1 AS best FROM ll
+"""

@@ -143,3 +143,15 @@ SELECT q.pclass, q.n::BIGINT AS n, q.q1, q.median, q.q3,
 FROM q JOIN v ON v.pclass IS NOT DISTINCT FROM q.pclass
 GROUP BY q.pclass, q.n, q.q1, q.median, q.q3
 """
+
+DERIVED_FEATURES_SQL = f"""
+WITH t AS ({_TYPED})
+SELECT row_id, CASE WHEN fare + 1 > 0 THEN ln(fare + 1) END AS fare_log,
+       CASE WHEN age + 1 > 0 THEN ln(age + 1) END AS age_log,
+       (sibsp + parch + 1)::INT AS family_size,
+       CASE WHEN sibsp + parch + 1 = 1 THEN 1 WHEN sibsp + parch + 1 IS NOT NULL THEN 0 END::INT AS solo,
+       CASE WHEN age > 0 AND age <= 12 THEN 'Niño' WHEN age > 12 AND age <= 18 THEN 'Adolescente'
+            WHEN age > 18 AND age <= 35 THEN 'Joven' WHEN age > 35 AND age <= 60 THEN 'Adulto'
+            WHEN age > 60 AND age <= 100 THEN 'Anciano' END AS age_band
+FROM t
+"""

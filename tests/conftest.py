@@ -48,6 +48,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return float(f"{v:.9g}")
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) == 1:
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

@@ -378,3 +378,10 @@ def test_hinges_differ_from_quartiles(spark):
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(SIX)], "id long, x double")
     r = outliers.hinges(outliers.rank_table(df, ["x"])).first()
     assert (r["hinge_lo"], r["hinge_hi"]) == (2.0, 9.0)
+
+
+def test_six_values_boxcox_best_lambda(six):
+    from prepframe.operators import features
+
+    best = features.boxcox_profile(six, "x").where("best").collect()
+    assert len(best) == 1 and best[0]["lambda"] == pytest.approx(-0.3)

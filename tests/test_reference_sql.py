@@ -57,6 +57,11 @@ CASES = [
     (house.house_price_correlation_rank, house_sql.PRICE_CORRELATION_RANK_SQL),
     (house.house_fill_mode, house_sql.FILL_MODE_SQL),
     (house.house_low_variance_columns, house_sql.LOW_VARIANCE_COLUMNS_SQL),
+    (passenger.passenger_derived_features, passenger_sql.DERIVED_FEATURES_SQL),
+    (house.house_derived_features, house_sql.DERIVED_FEATURES_SQL),
+    (house.house_localize_errors, house_sql.LOCALIZE_ERRORS_SQL),
+    (house.house_winsorize_effect, house_sql.WINSORIZE_EFFECT_SQL),
+    (house.house_boxcox_profile, house_sql.BOXCOX_PROFILE_SQL),
 ]
 
 
