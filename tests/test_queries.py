@@ -98,3 +98,72 @@ def test_chi_square_two_by_two_continuity_correction(spark):
     stat = (((np.abs(obs - exp) - np.minimum(0.5, np.abs(obs - exp))) ** 2) / exp).sum()
     assert r["statistic"] == pytest.approx(stat)
     assert r["p_value"] == pytest.approx(chi2_sf_value(stat, 1))
+
+
+DOUBLES = ["lot_frontage", "lot_area", "mas_vnr_area", "bsmt_fin_sf_1", "bsmt_fin_sf_2", "bsmt_unf_sf",
+           "total_bsmt_sf", "first_flr_sf", "second_flr_sf", "low_qual_fin_sf", "gr_liv_area", "garage_area",
+           "wood_deck_sf", "open_porch_sf", "enclosed_porch", "three_ssn_porch", "screen_porch", "pool_area",
+           "misc_val", "sale_price"]
+
+
+def np_medcouple(x: np.ndarray) -> float:
+    x = np.sort(x[np.isfinite(x)])
+    m = np.median(x)
+    up, lo = x[x > m], x[x < m]
+    h = ((up[:, None] - m) - (m - lo[None, :])) / (up[:, None] - lo[None, :])
+    t = int(np.sum(x == m))
+    tied_a = -np.ones(t * len(lo))          # a = m > b gives -1
+    tied_b = np.ones(t * len(up))           # a > m = b gives +1
+    # Pairs where both sides equal the median: t zeros, and t(t-1)/2 each of -1 and +1.
+    ties = np.concatenate([np.zeros(t), -np.ones(t * (t - 1) // 2), np.ones(t * (t - 1) // 2)])
+    return float(np.median(np.concatenate([h.ravel(), tied_a, tied_b, ties])))
+
+
+def adjusted(q1, q3, mc, scale):
+    if mc >= 0:
+        return q1 - 1.5 * math.exp(-4 * mc) * scale, q3 + 1.5 * math.exp(3 * mc) * scale
+    return q1 - 1.5 * math.exp(-3 * mc) * scale, q3 + 1.5 * math.exp(4 * mc) * scale
+
+
+def test_medcouple_and_adjusted_fences_on_sales(spark, sales):
+    got = to_pandas(house.house_adjusted_fences(spark, SMALL)).set_index("column_name")
+    assert set(got.index) == set(DOUBLES)
+    for c in DOUBLES:
+        x = sales[c].to_numpy(dtype=float)
+        x = x[np.isfinite(x)]
+        mc = np_medcouple(x)
+        q1, q3 = np.percentile(x, [25, 75])
+        lo, hi = adjusted(q1, q3, mc, q3 - q1)
+        r = got.loc[c]
+        assert r["mc"] == pytest.approx(mc, abs=1e-12), c
+        assert (r["lower"], r["upper"]) == pytest.approx((lo, hi)), c
+        assert (r["n_low"], r["n_high"]) == (int((x < lo).sum()), int((x > hi).sum())), c
+
+
+def test_outliers_to_null_uses_hinges(spark, sales):
+    got = to_pandas(house.house_outliers_to_null(spark, SMALL)).set_index("id").sort_index()
+    src = sales.set_index("id").sort_index()
+    for c in ["sale_price", "lot_area", "lot_frontage", "gr_liv_area", "total_bsmt_sf", "garage_area"]:
+        x = np.sort(src[c][np.isfinite(src[c])].to_numpy())
+        n = len(x)
+        d = math.floor((n + 3) / 2) / 2
+        lh = (x[math.floor(d) - 1] + x[math.ceil(d) - 1]) / 2
+        uh = (x[math.floor(n + 1 - d) - 1] + x[math.ceil(n + 1 - d) - 1]) / 2
+        lo, hi = adjusted(lh, uh, np_medcouple(x), uh - lh)
+        v = src[c]
+        want = v.where(~((v < lo) | (v > hi)))
+        pd.testing.assert_series_equal(got[c], want, check_names=False)
+
+
+def test_approx_fences_rank_bound(spark, sales):
+    got = to_pandas(house.house_approx_fences(spark, SMALL)).set_index("column_name")
+    for c in DOUBLES:
+        x = np.sort(sales[c][np.isfinite(sales[c])].to_numpy())
+        n = len(x)
+        r = got.loc[c]
+        assert r["n"] == n
+        for q, p in ((r["q1"], 0.25), (r["q3"], 0.75)):
+            ranks_lo = np.searchsorted(x, q, side="left") + 1
+            ranks_hi = np.searchsorted(x, q, side="right")
+            assert ranks_lo - 0.001 * n - 1 <= p * n <= ranks_hi + 0.001 * n + 1, c
+        assert r["n_out"] == int(((x < r["lower"]) | (x > r["upper"])).sum())
