@@ -277,7 +277,16 @@ def brute_gower(df, key, target, numeric, nominal, k):
     return out
 
 
-def test_knn_neighbours_equal_exhaustive_search(spark):
+@pytest.mark.parametrize("max_cells", ["200000", "1"], ids=["broadcast-cells", "shuffled-cells"])
+def test_knn_neighbours_equal_exhaustive_search(spark, max_cells):
+    spark.conf.set("prepframe.knnMaxCells", max_cells)
+    try:
+        _check_knn_against_exhaustive_search(spark)
+    finally:
+        spark.conf.unset("prepframe.knnMaxCells")
+
+
+def _check_knn_against_exhaustive_search(spark):
     rng = np.random.default_rng(5)
     n = 120
     pdf = pd.DataFrame({
