@@ -1,6 +1,7 @@
 """Operators on small tables built here, each checked against a direct NumPy or pandas computation.
 
-The tables hold ties, nulls, NaN and values equal to the median on purpose.
+Every row is made up for the tests (random or hand-written values, including the passenger-like and
+sale-like rows); the tables hold ties, nulls, NaN and values equal to the median on purpose.
 """
 
 from __future__ import annotations
