@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepframe.context import write_table
-from prepframe.llm.common import shuffle_partitions
+from prepframe.llm.common import shuffle_partitions, small_side
 
 #: A text is split over several tasks if more than one in so many rows holds it.
 SHARES = 4096
@@ -166,3 +166,17 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     keep = F.when(F.col("all_size").isNull(), F.col("keep_id")).otherwise(F.col("all_keep"))
     return whole.select("doc_id", keep.alias("keep_id"), F.coalesce("all_size", "group_size").alias("group_size"),
                         (F.col("leader") & F.col("doc_id").eqNullSafe(keep)).alias("kept"), "text_sha256")
+
+
+def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """The rows of ``docs``, with all columns, without exact duplicates; of a repeated row one stays."""
+    found = write_table(exact_duplicates(docs, table_bytes), "duplicate-groups")
+    # An id is repeated if its document occurs more than once with the same text.
+    repeated = found.where("group_size > 1").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
+    dropped = write_table(repeated.where("n > 1 OR NOT kept"), "dropped-documents")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    marks = small_side(dropped.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), F.col("kept").alias("_kept")), dropped.count())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
+    again = docs.join(marks.where("_kept"), same, "left_semi")
+    single = again.groupBy("doc_id", "text").agg(*[F.first(c).alias(c) for c in docs.columns if c not in ("doc_id", "text")]).select(docs.columns)
+    return docs.join(marks, same, "left_anti").union(single)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepframe.llm import exact_dedup, mixing, sharding, simhash, top_k, url_filter
+from prepframe.llm import exact_dedup, mixing, pieces, quality, sharding, simhash, top_k, toxicity, url_filter
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -42,3 +44,33 @@ def documents_mixed(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's group of identical texts and whether it is the one that stays."""
     return exact_dedup.exact_duplicates(_read(spark, base_dir, "documents"))
+
+
+def _unless(divisor: int, held_out: int) -> tuple:
+    """(whether a document is held out, its remainder): a fixed split of documents by a checksum of their ids."""
+    rest = F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+    return (rest == held_out).alias("held_out"), rest != held_out
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two thirds of them."""
+    docs, (held_out, learned) = _read(spark, base_dir, "documents"), _unless(3, 1)
+    model = quality.fit_quality(docs, _read(spark, base_dir, "labels").where(learned))
+    return quality.score_quality(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document with its offending sentences, learned from the labels of four fifths of them."""
+    docs, (held_out, learned) = _read(spark, base_dir, "documents"), _unless(5, 0)
+    model = toxicity.fit_toxicity(docs, _read(spark, base_dir, "labels").where(learned))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted", "worst")
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as ids of the vocabulary's pieces, and whether they decode to the same text."""
+    return pieces.encode_documents(_read(spark, base_dir, "documents"), pieces.load_pieces(vocabulary()))
+
+
+def vocabulary() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepframe.context import write_table
+from prepframe.llm.common import small_side
 from prepframe.llm.components import components
 
 SEED = 42
@@ -194,3 +195,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     return (marked.join(rooted.join(groups, "root").select("code", "component_id"), "code")
             .select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of ``docs``, with all columns, of the smallest doc_id in each group of near duplicates.
+
+    Rows with a null doc_id stay.
+    """
+    found = near_duplicates(docs, shingle, distance)
+    dropped = write_table(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(small_side(dropped, dropped.count()), "doc_id", "left_anti").select(docs.columns)
