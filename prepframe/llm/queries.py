@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepframe.llm import exact_dedup, mixing, pieces, quality, sharding, simhash, top_k, toxicity, url_filter
+from prepframe.llm import exact_dedup, mixing, pieces, quality, repeats, sharding, simhash, top_k, toxicity, url_filter
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -74,3 +74,8 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 def vocabulary() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that earlier text has."""
+    return repeats.remove_repeats(_read(spark, base_dir, "documents"))
