@@ -1,7 +1,7 @@
 """Repeated passages by enhanced suffix arrays with a stack scan.
 
 A suffix array of a whole corpus can't be sorted in one place, so its suffixes are first brought together by
-content.  Every string of ``length`` bytes is filed under the smallest hash of the 32-byte strings in it;
+content.  Every string of ``length`` bytes is filed under the smallest hash of the 64-byte strings in it;
 equal strings get equal keys, and neighbouring ones mostly share a key, so they travel as one *frame*.
 
 * Equal frames of a key are copies; all but the first are covered by earlier text.
@@ -25,12 +25,16 @@ from pyspark.sql import functions as F
 
 from prepframe.context import write_table
 
-#: Bytes of the strings whose hashes are keys; a power of two.
-KEY = 32
+#: Bytes of the strings whose hashes are keys.
+KEY = 64
 #: Strings in a frame at most.
 RUN = 64
+#: Frames that one suffix array holds, unless a single key has more.
+TOGETHER = 500
 #: A key with more different frames is refined.
-MANY = 500
+MANY = 5000
+#: A key is dealt by content as well if more sampled frames (of one document in 64) than this hold it.
+COMMON = 100
 #: Bytes that a task hashes at once.
 CHUNK = 2 << 20
 _DRAWN = np.random.default_rng(20).integers(0, 1 << 64, (3, 256), np.uint64, endpoint=False)
@@ -47,23 +51,16 @@ def frames(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int,
     """(document, start, end, key, content hash) of all frames of the texts ``data[starts[i]:ends[i]]``."""
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    forth, back = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    powers = np.cumprod(np.full(len(data), _ODD[0]))
-    np.cumsum(_DRAWN[1][data] * powers, out=sums[1:])
-    back = lambda at: np.array([1], np.uint64) if not len(at) else _inverse_powers(int(at.max()) + 1)[at]
-    if key == length:  # every string on its own
-        at = np.arange(len(data) - length + 1)
-        least = mixed((sums[length:] - sums[:-length]) * back(at))
-    else:
-        hashes, size = _DRAWN[0][data], 1
-        while size < key:
-            hashes = hashes[:-size] * _ODD[1 + size] + hashes[size:]
-            size *= 2
-        least, size, reach = mixed(hashes), 1, length - key + 1
-        while 2 * size <= reach:
-            least = np.minimum(least[:-size], least[size:])
-            size *= 2
-        least = np.minimum(least[:len(least) - reach + size], least[reach - size:])
+    np.cumsum(_DRAWN[1][data] * forth[:len(data)], out=sums[1:])
+    hashes = mixed((sums[key:] - sums[:-key]) * back[:len(data) - key + 1])
+    least, size, reach = hashes, 1, length - key + 1
+    while 2 * size <= reach:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    if size < reach:
+        least = np.minimum(least[:size - reach], least[reach - size:])
     new = np.ones(len(least) + 1, bool)
     new[1:-1] = least[1:] != least[:-1]
     new[starts[starts < len(new)]] = True
@@ -80,12 +77,20 @@ def frames(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int,
     doc = np.searchsorted(starts, a, side="right") - 1
     whole = e <= ends[doc]
     doc, a, e = doc[whole], a[whole], e[whole]
-    content = mixed((sums[e] - sums[a]) * back(a) + (e - a).astype(np.uint64) * _ODD[2])
+    content = mixed((sums[e] - sums[a]) * back[a] + (e - a).astype(np.uint64) * _ODD[2])
     return doc, a, e, least[a], content
 
 
-def _inverse_powers(n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, _BACK)]).astype(np.uint64))
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, modulo 2**64; those of the usual sizes are kept."""
+    n = 2 * CHUNK * -(-n // (2 * CHUNK))
+    if n not in _POWERS:
+        _POWERS.clear()
+        _POWERS[n] = tuple(np.cumprod(np.append(np.uint64(1), np.full(n - 1, base))) for base in (_ODD[0], _BACK))
+    return _POWERS[n]
 
 
 def pack(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -140,7 +145,7 @@ def _framed(length: int, key: int):
                 at = starts[full][doc]
                 doc, span = ids[own][full][doc], pack(a - at, e - at)
                 order, first = copies(least, content, doc, span)
-                kept = order[first]
+                kept = np.sort(order[first])  # neighbours compress well
                 yield _batch(key=least[kept].view(np.int64), content=content[kept].view(np.int64), doc_id=doc[kept], span=span[kept], done=np.zeros(len(kept), bool))
                 rest = order[~first]
                 doc, a, e = union(doc[rest], *unpack(span[rest]))
@@ -205,15 +210,21 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
 
 
 def _scanned(length: int):
-    """Covered spans from the suffix arrays of each key's frames."""
+    """Covered spans from the suffix arrays of each key's frames, and from strings with keys of their own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]))
-        table = table.sort_by([("key", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
-        key, doc, at = (table[c].to_numpy() for c in ("key", "doc_id", "start"))
+        table = pa.Table.from_batches(list(batches), schema=STRINGS)
+        single = table.filter(pc.is_null(table["bytes"]))
+        key, content, doc, span = (single[c].to_numpy() for c in STRINGS.names[:4])
+        order, first = copies(key, content, doc, span)
+        d, a, e = union(doc[order[~first]], *unpack(span[order[~first]]))
+        yield _batch(doc_id=d, span=pack(a, e))
+        table = table.filter(pc.is_valid(table["bytes"])).sort_by([("key", "ascending"), ("doc_id", "ascending"), ("span", "ascending")])
+        key, doc, at = (table[c].to_numpy() for c in ("key", "doc_id", "span"))
+        at, _ = unpack(at)
         edges = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, int)
         begin = 0
         for end in [*edges[1:].tolist(), len(key)]:
-            if end - begin < MANY and end < len(key):
+            if end - begin < TOGETHER and end < len(key):
                 continue
             found = []
             for size, own, start in maximal_repeats(table["bytes"][begin:end].to_pylist(), length):
@@ -227,6 +238,9 @@ def _scanned(length: int):
     return run
 
 
+STRINGS = pa.schema([("key", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()), ("span", pa.int64()), ("bytes", pa.binary())])
+
+
 def covered_spans(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, span) of all bytes that a string of ``length`` bytes covers which also starts earlier.
 
@@ -235,7 +249,7 @@ def covered_spans(docs: DataFrame, length: int) -> DataFrame:
     hashed = docs.mapInArrow(_framed(length, KEY), FRAME_COLUMNS)
     # Only for even partitions: keys that a part of the documents shows to be common are dealt by content as well.
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).mapInArrow(_framed(length, KEY), FRAME_COLUMNS)
-    common = [r["key"] for r in some.where("NOT done").groupBy("key").count().where(F.col("count") > 20).orderBy(F.desc("count"), "key").limit(1000).collect()]
+    common = [r["key"] for r in some.where("NOT done").groupBy("key").count().where(F.col("count") > COMMON).orderBy(F.desc("count"), "key").limit(1000).collect()]
     dealt = hashed.repartition("key", F.when(F.col("key").isin(common) | F.col("done"), F.col("content")))
     found = write_table(dealt.mapInArrow(_compared(frozenset(common)), "doc_id long, span long, key long, state int"), "frames")
 
@@ -250,7 +264,7 @@ def covered_spans(docs: DataFrame, length: int) -> DataFrame:
                 plain = np.flatnonzero(~split)
                 n = len(plain)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[plain]), pa.array(np.zeros(n, np.int64)), pa.array(np.full(n, doc)), pa.array(start[plain]),
+                    pa.array(keys[plain]), pa.array(np.zeros(n, np.int64)), pa.array(np.full(n, doc)), pa.array(pack(start[plain], end[plain])),
                     pa.array([text[a:b] for a, b in zip(start[plain].tolist(), end[plain].tolist())], pa.binary())], names=["key", "content", "doc_id", "span", "bytes"])
                 if split.any():
                     parts = [text[a:b] for a, b in zip(start[split].tolist(), end[split].tolist())]
@@ -262,14 +276,10 @@ def covered_spans(docs: DataFrame, length: int) -> DataFrame:
                         pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), pa.array(np.full(len(a), doc)), pa.array(pack(a, a + length)),
                         pa.nulls(len(a), pa.binary())], names=["key", "content", "doc_id", "span", "bytes"])
 
-    strings = write_table(docs.join(asked, "doc_id").select("doc_id", "text", "frames")
-                          .mapInArrow(cut, "key long, content long, doc_id long, span long, bytes binary"), "frame-texts")
-    scanned = (strings.where("bytes IS NOT NULL").select("key", "doc_id", F.col("span").alias("start"), "bytes").repartition("key")
-               .mapInArrow(_scanned(length), "doc_id long, span long"))
-    single = strings.where("bytes IS NULL").select("key", "content", "doc_id", "span")
-    firsts = single.groupBy("key", "content").agg(F.min(F.struct("doc_id", "span")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = single.join(firsts, ["key", "content"]).where(F.struct("doc_id", "span") > F.col("first")).select("doc_id", "span")
-    return found.where("state = 0").select("doc_id", "span").union(scanned).union(again)
+    strings = (docs.join(asked, "doc_id").select("doc_id", "text", "frames")
+               .mapInArrow(cut, "key long, content long, doc_id long, span long, bytes binary"))
+    scanned = strings.repartition("key", "content").mapInArrow(_scanned(length), "doc_id long, span long")
+    return found.where("state = 0").select("doc_id", "span").union(scanned)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -280,12 +290,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     spans, the removed (start, end) in bytes.  Null texts count as empty.  Rows that share a doc_id or have none
     are told apart by their order; no rows give no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    count = rows.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    # Ids that can't be null keep both joins of the texts alike, and Spark shuffles the texts once for the two.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    count = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     names = None
     if count[0] != count[1]:
-        rows = write_table(rows.orderBy("doc_id", "text").select(F.col("doc_id").alias("name"), F.monotonically_increasing_id().alias("doc_id"), "text"), "numbered")
-        names, rows = rows.select("doc_id", "name"), rows.select("doc_id", "text")
+        named = docs.select(F.col("doc_id").cast("long").alias("name"), F.coalesce("text", F.lit("")).alias("text")).orderBy("name", "text")
+        named = write_table(named.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+        names, rows = named.select("doc_id", "name"), named.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     spans = covered_spans(rows, length).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
