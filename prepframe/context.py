@@ -12,7 +12,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``; the SparkContext turns that
     into its checkpoint directory.  When a session has none (a bare local
-    session), one is set under the session's warehouse location.
+    session), one is set under the session's warehouse location; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,6 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_prepframe_checkpoints"
     sc.setCheckpointDir(configured)

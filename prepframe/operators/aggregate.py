@@ -139,6 +139,12 @@ def top_levels(df: DataFrame, cols: Sequence[str], k: int = 15) -> DataFrame:
             .select("column_name", "rank", "level", "n"))
 
 
+def _as_text(df: DataFrame, c: str) -> Column:
+    """A value as text that is equal for equal values; adding 0.0 makes one zero of 0.0 and -0.0."""
+    value = F.col(c) + F.lit(0.0).cast(df.schema[c].dataType) if df.schema[c].dataType.typeName() in ("double", "float") else F.col(c)
+    return F.to_json(F.struct(value.alias("v")))
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct non-null values per column, plus one when the column holds a null.
 
@@ -151,7 +157,7 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         parts.append(F.struct(F.lit(c).alias("column_name"),
                               F.col(c).isNull().alias("is_null"),
-                              F.to_json(F.struct(F.col(c).alias("v"))).alias("v")))
+                              _as_text(df, c).alias("v")))
     pairs = df.select(F.inline(F.array(*parts))).distinct()
     return pairs.groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
 
@@ -163,7 +169,7 @@ def dominant_share(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     parts = [F.struct(F.lit(c).alias("column_name"),
-                      F.when(F.col(c).isNotNull(), F.to_json(F.struct(F.col(c).alias("v")))).alias("v"))
+                      F.when(F.col(c).isNotNull(), _as_text(df, c)).alias("v"))
              for c in cols]
     stacked = df.select(F.inline(F.array(*parts)))
     counts = stacked.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(

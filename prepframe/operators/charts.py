@@ -91,8 +91,8 @@ def group_density(df: DataFrame, col: str, by: Sequence[str] = (), adjust: float
                          "step": (F.col("max") - F.col("min") + 6 * F.col("bw")) / (points - 1)})
     d = null_safe_join(ranked.select(*groups, "value", F.col("n").alias("w")),
                             st.select(*groups, "bw", "start", "step"), groups, how="inner")
-    j_lo = F.greatest(F.ceil((F.col("value") - KERNEL_REACH * F.col("bw") - F.col("start")) / F.col("step")), F.lit(0))
-    j_hi = F.least(F.floor((F.col("value") + KERNEL_REACH * F.col("bw") - F.col("start")) / F.col("step")),
+    j_lo = F.greatest(F.ceil(F.try_divide(F.col("value") - KERNEL_REACH * F.col("bw") - F.col("start"), F.col("step"))), F.lit(0))
+    j_hi = F.least(F.floor(F.try_divide(F.col("value") + KERNEL_REACH * F.col("bw") - F.col("start"), F.col("step"))),
                    F.lit(points - 1))
     terms = d.where(F.col("bw") > 0).select(*groups, "value", "w", "bw", "start", "step",
                                             F.explode(F.sequence(j_lo.cast("int"), j_hi.cast("int"))).alias("j"))
@@ -103,7 +103,7 @@ def group_density(df: DataFrame, col: str, by: Sequence[str] = (), adjust: float
     out = null_safe_join(grid, sums, groups + ["j"])
     return out.select(*by, (F.col("j") + 1).cast("int").alias("point"),
                       (F.col("start") + F.col("j") * F.col("step")).alias("x"),
-                      (F.coalesce(F.col("_s"), F.lit(0.0)) / (F.col("n") * F.col("bw"))).alias("density"),
+                      F.try_divide(F.coalesce(F.col("_s"), F.lit(0.0)), F.col("n") * F.col("bw")).alias("density"),
                       F.col("bw").alias("bandwidth"), "q1", "median", "q3")
 
 

@@ -81,7 +81,7 @@ def weighted_moments(ranked: DataFrame, groups: Sequence[str] = (NAME,)) -> Data
         (F.sum(F.col("n") * dev * dev) / F.first("_n")).alias("_m2"),
         (F.sum(F.col("n") * dev * dev * dev) / F.first("_n")).alias("_m3"),
         (F.sum(F.col("n") * dev * dev * dev * dev) / F.first("_n")).alias("_m4"))
-    spread = F.col("_m2") > 0
+    spread = F.col("min") < F.col("max")  # of equal values rounding can leave a tiny variance
     return mom.select(
         *groups, F.col("n").cast("bigint").alias("n"), "mean",
         F.when(F.col("n") > 1, F.sqrt(F.col("_m2") * F.col("n") / (F.col("n") - 1))).alias("sd"),

@@ -290,7 +290,9 @@ def weight_at_or_below(points: DataFrame, queries: DataFrame, group: str, cuts:
     within = Window.partitionBy(group, BUCKET).orderBy("_x", "_isq").rowsBetween(
         Window.unboundedPreceding, 0)
     running = stacked.withColumn("_in", F.sum("_w").over(within))
-    totals = stacked.where(F.col("_isq") == 0).groupBy(group, BUCKET).agg(F.sum("_w").alias("_bw"))
+    # Queries weigh nothing but give every bucket they fall in a row, so its offset is known even
+    # where the bucket holds no point.
+    totals = stacked.groupBy(group, BUCKET).agg(F.sum("_w").alias("_bw"))
     offsets = totals.select(group, BUCKET, F.coalesce(F.sum("_bw").over(
         Window.partitionBy(group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))

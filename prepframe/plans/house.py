@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prepframe.context import write_table
 from prepframe.functions.columns import finite_double
 from prepframe.operators import (aggregate, association, charts, features, hypothesis, impute, outliers,
                                  profile, rules, trends)
+from prepframe.operators.duplicates import repeated_rows
 from prepframe.operators.medcouple import medcouple
 from prepframe.operators.ranks import group_quantiles, midranks
 from prepframe.operators.schema import double_columns, numeric_columns, string_columns
@@ -294,7 +296,7 @@ def house_list_price_outliers(spark, base_dir):
 
 def house_winsorize(spark, base_dir):
     df = houses(spark, base_dir).select(KEY, *AMOUNTS)
-    return outliers.winsorize(df, AMOUNTS).select(KEY, *AMOUNTS)
+    return write_table(outliers.winsorize(df, AMOUNTS).select(KEY, *AMOUNTS), "houses-capped")
 
 
 def house_winsorize_effect(spark, base_dir):
@@ -486,3 +488,20 @@ def house_labelled_points(spark, base_dir):
 def house_sample_rows(spark, base_dir, seed: int = 0):
     df = houses(spark, base_dir).select(KEY, "sale_price", "gr_liv_area", "neighborhood")
     return charts.sample_rows(df, KEY, 500, seed)
+
+
+def house_duplicate_sales(spark, base_dir):
+    """Sales keyed in more than once, with the earliest of each group marked to keep."""
+    found = repeated_rows(houses(spark, base_dir), KEY)
+    return found.select(KEY, F.col("first").alias("kept_id"), F.col("n").alias("n_sales"), (F.col(KEY) == F.col("first")).alias("keep"))
+
+
+def house_price_change(spark, base_dir):
+    """Median price per district and year, with the change in percent on the calendar year before."""
+    by = ["neighborhood", "yr_sold"]
+    sales = houses(spark, base_dir).select(*by, finite_double("sale_price").alias("price")).dropna()
+    prices = sales.groupBy(*by).agg(F.count("*").alias("n"), F.median("price").alias("median_price"))
+    before = F.lag(F.struct("yr_sold", "median_price")).over(Window.partitionBy("neighborhood").orderBy("yr_sold"))
+    known = F.when(F.col("before.yr_sold") == F.col("yr_sold") - 1, F.col("before.median_price"))
+    return prices.withColumn("before", before).select(
+        *by, "n", "median_price", (100 * (F.try_divide(F.col("median_price"), known) - 1)).alias("change_pct"))

@@ -446,3 +446,21 @@ y AS (SELECT lam, CASE WHEN lam = 0 THEN ln(x / g) ELSE (power(x / g, lam) - 1)
 ll AS (SELECT lam, -(any_value(g.n) / 2.0) * ln(var_pop(y) * any_value(g.n)) AS loglik FROM y, g GROUP BY lam)
 SELECT lam AS "lambda", loglik, row_number() OVER (ORDER BY loglik DESC, lam) = 1 AS best FROM ll
 """
+
+PRICE_CHANGE_SQL = """
+WITH p AS (
+  SELECT neighborhood, yr_sold, count(*) AS n, median(sale_price) AS median_price
+  FROM house_sales WHERE neighborhood IS NOT NULL AND yr_sold IS NOT NULL AND isfinite(sale_price)
+  GROUP BY ALL)
+SELECT p.neighborhood, p.yr_sold, p.n, p.median_price,
+       100 * (p.median_price / nullif(b.median_price, 0) - 1) AS change_pct
+FROM p LEFT JOIN p b ON b.neighborhood = p.neighborhood AND b.yr_sold = p.yr_sold - 1
+"""
+
+DUPLICATE_SALES_SQL = """
+WITH g AS (
+  SELECT id, min(id) OVER w AS kept_id, count(*) OVER w AS n_sales
+  FROM (SELECT id, row(*COLUMNS(* EXCLUDE (id))) AS r FROM house_sales)
+  WINDOW w AS (PARTITION BY r))
+SELECT id, kept_id, n_sales, id = kept_id AS keep FROM g WHERE n_sales > 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prepframe.context import write_table
 from prepframe.functions.columns import blank_to_null, finite_double, trim_ws
 from prepframe.operators import aggregate, association, charts, features, hypothesis, impute, profile
+from prepframe.operators.duplicates import repeated_rows
 from prepframe.operators.knn import knn_impute, knn_sweep
 from prepframe.operators.ranks import group_quantiles
 from prepframe.sources.passengers import clean_passengers, read_passengers
@@ -189,3 +190,16 @@ def passenger_compare_imputations(spark, base_dir):
         "chained": chained_completion(df),
     }
     return impute.compare_summary(versions, "age")
+
+
+def passenger_duplicate_entries(spark, base_dir):
+    """Entries that repeat an earlier one in every column but the identifier."""
+    found = repeated_rows(raw(spark, base_dir), KEY).where(F.col(KEY) > F.col("first"))
+    return found.select(KEY, F.col("first").alias("first_row_id"))
+
+
+def passenger_fare_by_port(spark, base_dir):
+    """Median fare, entries and survival rate per port of embarkation and ticket class."""
+    return clean(spark, base_dir).groupBy("embarked", "pclass").agg(
+        F.count("*").alias("n"), F.median(finite_double("fare")).alias("median_fare"),
+        F.avg((F.col("survived") == 1).cast("double")).alias("survival_rate"))

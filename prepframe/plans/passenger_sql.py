@@ -155,3 +155,18 @@ SELECT row_id, CASE WHEN fare + 1 > 0 THEN ln(fare + 1) END AS fare_log,
             WHEN age > 60 AND age <= 100 THEN 'Anciano' END AS age_band
 FROM t
 """
+
+FARE_BY_PORT_SQL = """
+SELECT nullif(trim(embarked), '') AS embarked, pclass, count(*) AS n,
+       median(TRY_CAST(replace(trim(fare), ',', '.') AS DOUBLE)) AS median_fare,
+       avg(CASE WHEN survived IS NOT NULL THEN CAST(survived = 1 AS INT) END) AS survival_rate
+FROM passenger_list GROUP BY 1, 2
+"""
+
+DUPLICATE_ENTRIES_SQL = """
+WITH g AS (
+  SELECT row_id, min(row_id) OVER (PARTITION BY pclass, survived, name, sex, age, sibsp, parch, ticket, fare, cabin,
+                                   embarked, boat, body, home_dest) AS first_row_id
+  FROM passenger_list)
+SELECT row_id, first_row_id FROM g WHERE row_id > first_row_id
+"""

@@ -31,10 +31,8 @@ PASSENGER_RAW_SCHEMA = StructType([
 
 
 def read_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw passenger list, projected onto its declared schema (extra columns are ignored)."""
-    raw = read_table(spark, base_dir, "passenger_list")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                        for f in PASSENGER_RAW_SCHEMA.fields])
+    """Raw passenger list, read with its declared schema (extra columns are ignored)."""
+    return read_table(spark, base_dir, "passenger_list", PASSENGER_RAW_SCHEMA)
 
 
 def clean_passengers(raw: DataFrame) -> DataFrame:

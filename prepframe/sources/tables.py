@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Parquet table ``name`` stored as ``{base_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Parquet table ``name`` stored as ``{base_dir}/{name}.parquet``, with its own schema or a declared one."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -62,6 +62,10 @@ CASES = [
     (house.house_localize_errors, house_sql.LOCALIZE_ERRORS_SQL),
     (house.house_winsorize_effect, house_sql.WINSORIZE_EFFECT_SQL),
     (house.house_boxcox_profile, house_sql.BOXCOX_PROFILE_SQL),
+    (house.house_price_change, house_sql.PRICE_CHANGE_SQL),
+    (house.house_duplicate_sales, house_sql.DUPLICATE_SALES_SQL),
+    (passenger.passenger_fare_by_port, passenger_sql.FARE_BY_PORT_SQL),
+    (passenger.passenger_duplicate_entries, passenger_sql.DUPLICATE_ENTRIES_SQL),
 ]
 
 
