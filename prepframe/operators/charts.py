@@ -73,11 +73,12 @@ def _bandwidth(n: Column, sd: Column, iqr: Column, adjust: float) -> Column:
 
 
 def group_density(df: DataFrame, col: str, by: Sequence[str] = (), adjust: float = 1.0,
-                  points: int = 512) -> DataFrame:
+                  points: int = 512, shared: bool = False) -> DataFrame:
     """Gaussian kernel density per group on ``points`` grid points, with the group's quartiles.
 
     Bandwidth: adjust * 0.9 * min(sd, IQR / 1.34) * n^(-1/5) (sd when the IQR
-    is 0); grid from min - 3 bw to max + 3 bw.  Groups need two values.
+    is 0); grid from min - 3 bw to max + 3 bw, or, if ``shared``, from the lowest to the highest value of
+    all groups together.  Groups need two values.
     """
     by = list(by)
     groups = by or ["_all"]
@@ -87,8 +88,11 @@ def group_density(df: DataFrame, col: str, by: Sequence[str] = (), adjust: float
     mom = weighted_moments(ranked, groups).select(*groups, "n", "sd", "min", "max")
     st = null_safe_join(q, mom, groups)
     st = st.where(F.col("n") >= 2).withColumn("bw", _bandwidth(F.col("n"), F.col("sd"), F.col("q3") - F.col("q1"), adjust))
-    st = st.withColumns({"start": F.col("min") - 3 * F.col("bw"),
-                         "step": (F.col("max") - F.col("min") + 6 * F.col("bw")) / (points - 1)})
+    if shared:
+        st = stats_join(st, ranked.agg(F.min("value").alias("start"), ((F.max("value") - F.min("value")) / (points - 1)).alias("step")))
+    else:
+        st = st.withColumns({"start": F.col("min") - 3 * F.col("bw"),
+                             "step": (F.col("max") - F.col("min") + 6 * F.col("bw")) / (points - 1)})
     d = null_safe_join(ranked.select(*groups, "value", F.col("n").alias("w")),
                             st.select(*groups, "bw", "start", "step"), groups, how="inner")
     j_lo = F.greatest(F.ceil(F.try_divide(F.col("value") - KERNEL_REACH * F.col("bw") - F.col("start"), F.col("step"))), F.lit(0))

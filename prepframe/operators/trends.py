@@ -9,8 +9,10 @@ so the work is (grid points x distinct x values) per group, never pairs of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,49 @@ def loess_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (), span: flo
     singular = F.abs(det) <= 1e-10 * F.pow(s0, 3)
     return sums.select(*by, F.col("point").cast("int").alias("point"), F.col("x0").alias("x"),
                        F.when(~singular, det0 / det).alias("fit"))
+
+
+def banded_trend(df: DataFrame, x: str, y: str, points: int = 80, span: float = 0.75) -> DataFrame:
+    """Local quadratic trend of ``y`` with a pointwise 95 percent band: (point, x, fit, lower, upper).
+
+    ``x`` is a whole number with a limited range, such as an age in years.  Rows of equal ``x`` have equal weights in every
+    fit, so Spark sums them up and the fits need one row per value of ``x``.  A fit needs three values with
+    weight; without them it is null, and if that happens at a value of the data, so is the whole band.
+    """
+    rows = df.select(F.col(x).cast("long").alias("x"), finite_double(y).alias("y")).dropna()
+    middle = rows.agg(F.avg("y")).first()[0]
+    if middle is None:
+        return df.sparkSession.createDataFrame([], "point int, x double, fit double, lower double, upper double")
+    own = F.col("y") - middle
+    sums = rows.groupBy("x").agg(F.count("y").alias("n"), F.sum(own).alias("sy"), F.sum(own * own).alias("syy")).orderBy("x").toPandas()
+    at, n, sy, syy = (sums[c].to_numpy(dtype=float) for c in ("x", "n", "sy", "syy"))
+    nearest = math.floor(span * n.sum())
+
+    def weights(g: float) -> np.ndarray | None:
+        """Weight of one row of each ``x`` in the fit at ``g``."""
+        d = np.abs(at - g)
+        order = np.argsort(d, kind="stable")
+        reach = d[order][np.searchsorted(np.cumsum(n[order]), nearest)] if nearest else 0.0
+        near = np.flatnonzero(d < reach)
+        if len(near) < 3:
+            return None
+        u = (at[near] - g) / reach
+        w = (1 - np.abs(u)**3)**3
+        powers = np.stack([np.ones(len(u)), u, u * u])
+        found = np.zeros(len(at))
+        found[near] = w * (np.linalg.solve((powers * (n[near] * w)) @ powers.T, [1.0, 0.0, 0.0]) @ powers)
+        return found
+
+    fits = [weights(g) for g in at]
+    sigma = None
+    if all(w is not None for w in fits):
+        smooth = np.array([w @ sy for w in fits])
+        free = n.sum() - 2 * sum(n[i] * w[i] for i, w in enumerate(fits)) + sum(n[i] * (n @ w**2) for i, w in enumerate(fits))
+        sigma = math.sqrt(max(0.0, float((syy - 2 * smooth * sy + n * smooth**2).sum())) / free) if free > 0 else None
+    out = []
+    for i, g in enumerate(np.linspace(at[0], at[-1], points).tolist()):
+        w = weights(g)
+        fit = None if w is None else float(w @ sy) + middle
+        half = None if w is None or sigma is None else 1.959964 * sigma * math.sqrt(n @ w**2)
+        out.append((i + 1, g, fit, None if half is None else fit - half, None if half is None else fit + half))
+    return df.sparkSession.createDataFrame(out, "point int, x double, fit double, lower double, upper double")

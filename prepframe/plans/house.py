@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prepframe.context import write_table
 from prepframe.functions.columns import finite_double
@@ -13,7 +19,7 @@ from prepframe.operators.duplicates import repeated_rows
 from prepframe.operators.medcouple import medcouple
 from prepframe.operators.ranks import group_quantiles, midranks
 from prepframe.operators.schema import double_columns, numeric_columns, string_columns
-from prepframe.sources.tables import read_table
+from prepframe.sources.tables import read_csv, read_table
 
 KEY = "id"
 
@@ -505,3 +511,101 @@ def house_price_change(spark, base_dir):
     known = F.when(F.col("before.yr_sold") == F.col("yr_sold") - 1, F.col("before.median_price"))
     return prices.withColumn("before", before).select(
         *by, "n", "median_price", (100 * (F.try_divide(F.col("median_price"), known) - 1)).alias("change_pct"))
+
+
+def house_age_trend_band(spark, base_dir):
+    """Smooth trend of the price against the age of the house at sale, with its confidence band."""
+    df = houses(spark, base_dir).withColumn("age", F.col("yr_sold") - F.col("year_built"))
+    return trends.banded_trend(df, "age", "sale_price")
+
+
+def house_top_districts_cleaned(spark, base_dir):
+    """The ten districts with the highest median price once frontage is filled and lot area clamped."""
+    df = houses(spark, base_dir).select("neighborhood", *[finite_double(c).alias(c) for c in ("sale_price", "lot_frontage", "lot_area")])
+    df = outliers.winsorize(impute.fill_group_median(df, "lot_frontage", ["neighborhood"]), ["lot_area"]).where(F.col("neighborhood").isNotNull())
+    prices = group_quantiles(df, "sale_price", [0.5], ["median_price"], by=["neighborhood"]).drop("n")
+    best = prices.orderBy(F.desc("median_price"), "neighborhood").limit(10)
+    means = df.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n"), F.avg("lot_frontage").alias("mean_frontage"),
+                                           F.avg("lot_area").alias("mean_lot_area"))
+    rank = F.row_number().over(Window.orderBy(F.desc("median_price"), "neighborhood"))  # of ten rows
+    return best.withColumn("rank", rank).join(means, "neighborhood").select(
+        "rank", "neighborhood", "median_price", "n", "mean_frontage", "mean_lot_area")
+
+
+def house_model_table(spark, base_dir):
+    """One numeric row per sale for a price model; the written table keeps the level lists of its dummies.
+
+    ``dummies`` has a 0 or 1 for every level but the first of each nominal column.  The column's metadata names the levels.
+    """
+    amounts = ["lot_frontage", "lot_area", "gr_liv_area", "total_bsmt_sf", "first_flr_sf", "second_flr_sf", "yr_sold", "year_built", "overall_qual"]
+    nominal, ratings = ["neighborhood", "bldg_type", "sale_condition"], ["exter_qual", "kitchen_qual"]
+    df = houses(spark, base_dir).select(KEY, "sale_price", *[finite_double(c).alias(c) for c in amounts], *nominal, *ratings)
+    medians = write_table(impute.column_medians(df, amounts).select(*[F.col(c).alias(f"_med_{c}") for c in amounts]), "house-medians")
+    df = aggregate.stats_join(impute.fill_group_median(df, "lot_frontage", ["neighborhood"]), medians)
+    df = df.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in amounts})
+    df = df.withColumns({"house_age": F.col("yr_sold") - F.col("year_built"),
+                         "total_sf": F.col("total_bsmt_sf") + F.col("first_flr_sf") + F.col("second_flr_sf")})
+    scaled = ["lot_frontage", "lot_area", "gr_liv_area", "total_bsmt_sf", "total_sf", "house_age"]
+    df = features.zscores(df, scaled)
+    order = {r["level"]: r["position"] for r in read_table(spark, base_dir, "level_orders").where("scale = 'quality'").collect()}
+    codes = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+    levels = {c: [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()] for c in nominal}
+    dummies = F.array(*[F.coalesce((F.col(c) == v).cast("int"), F.lit(0)) for c in nominal for v in levels[c][1:]]).cast("array<int>")
+    return write_table(df.select(
+        KEY, *[F.when(F.col(c).isNotNull(), F.coalesce(F.col(f"{c}_z"), F.lit(0.0))).alias(f"{c}_z") for c in scaled], "overall_qual",
+        *[F.try_element_at(codes, F.coalesce(c, F.lit("None"))).cast("int").alias(c) for c in ratings],
+        dummies.alias("dummies", metadata={"levels": levels}), features.safe_log(F.col("sale_price")).alias("log_price")), "house-model-table")
+
+
+def house_price_model(spark, base_dir):
+    """Prices of the latest year's sales as a model of the earlier years predicts them.
+
+    Log prices are regressed on sizes, ratings, ages and districts.  Missing numbers take the earlier years' mean, and
+    no prediction goes far beyond the earlier prices.  Without earlier prices there are no rows.
+    """
+    sizes = ["gr_liv_area", "lot_area", "total_bsmt_sf", "garage_area", "first_flr_sf", "lot_frontage"]
+    counts = ["overall_qual", "overall_cond", "year_built", "year_remod_add", "full_bath", "half_bath", "garage_cars", "fireplaces", "tot_rms_abv_grd"]
+    nominal = ["neighborhood", "bldg_type", "kitchen_qual", "exter_qual"]
+    sizes_logged = [features.safe_log(F.greatest(finite_double(c), F.lit(0.0)) + 1).alias(c) for c in sizes]
+    df = houses(spark, base_dir).select(KEY, "sale_price", "yr_sold", *sizes_logged, *[finite_double(c).alias(c) for c in counts],
+                                        *[F.concat(F.lit("level "), F.coalesce(c, F.lit(""))).alias(c) for c in nominal],
+                                        features.safe_log(F.col("sale_price")).alias("label"))
+    latest = df.agg(F.max("yr_sold")).first()[0]
+    earlier = df.where((F.col("yr_sold") < latest) & F.col("label").isNotNull())
+    known = earlier.agg(F.min("label").alias("low"), F.max("label").alias("high"), *[F.avg(c).alias(c) for c in sizes + counts]).first()
+    if known["low"] is None:
+        return df.select(KEY, "sale_price", F.col("label").alias("predicted_price")).limit(0)
+    means = {c: known[c] or 0.0 for c in sizes + counts}
+    codes = [f"{c}_code" for c in nominal]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=nominal, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=codes, outputCols=[f"{c}_dummies" for c in nominal], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*sizes, *counts, *[f"{c}_dummies" for c in nominal]], outputCol="features"),
+        LinearRegression(solver="normal", regParam=1e-4)]).fit(earlier.fillna(means))
+    expected = F.least(F.greatest(F.col("prediction"), F.lit(known["low"] - 1)), F.lit(known["high"] + 1))
+    # In cents, so that the order in which tasks add up their sums doesn't show.
+    return model.transform(df.where(F.col("yr_sold") == latest).fillna(means)).select(
+        KEY, "sale_price", F.greatest(F.round(F.exp(expected), 2), F.lit(0.01)).alias("predicted_price"))
+
+
+def load_validated(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Load sales from comma-separated text once each, set aside those that break a rule, and report per year.
+
+    Sales that are equal in all columns but the identifier are one; the lowest identifier stays.  What stays is written to
+    the shared folder, the loaded and the rejected sales (with the rules they break) in folders of their own.
+    """
+    delivered = read_csv(spark, path, schema)
+    others = [c for c in delivered.columns if c != KEY]
+    single = delivered.groupBy(*others).agg(F.min(KEY).alias(KEY), F.count(F.lit(1)).alias("n_delivered"))
+    doubles = set(double_columns(delivered))
+
+    def broken(rule: str):
+        unknown = [F.isnan(c) for c in rules.rule_columns(delivered, rule) if c in doubles]
+        return reduce(lambda a, b: a & ~b, unknown, ~F.expr(rule))
+
+    found = F.array_compact(F.array(*[F.when(broken(rule), F.lit(name)) for name, rule in RULES]))
+    kept = single.select(*delivered.columns, "n_delivered", found.alias("broken_rules"))
+    kept = write_table(kept.withColumn("outcome", F.when(F.size("broken_rules") > 0, "rejected").otherwise("loaded")), "sales-delivered", by=["outcome"])
+    return kept.groupBy("yr_sold").agg(
+        F.sum("n_delivered").alias("n_read"), F.sum(F.col("n_delivered") - 1).alias("n_repeated"),
+        F.count_if(F.col("outcome") == "rejected").alias("n_rejected"), F.count_if(F.col("outcome") == "loaded").alias("n_loaded"))

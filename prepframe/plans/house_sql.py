@@ -464,3 +464,49 @@ WITH g AS (
   WINDOW w AS (PARTITION BY r))
 SELECT id, kept_id, n_sales, id = kept_id AS keep FROM g WHERE n_sales > 1
 """
+
+TOP_DISTRICTS_CLEANED_SQL = """
+WITH s AS (
+  SELECT neighborhood, CASE WHEN isfinite(sale_price) THEN sale_price END AS price,
+         CASE WHEN isfinite(lot_frontage) THEN lot_frontage END AS frontage, CASE WHEN isfinite(lot_area) THEN lot_area END AS area
+  FROM house_sales),
+bounds AS (SELECT quantile_cont(area, 0.01) AS low, quantile_cont(area, 0.99) AS high FROM s),
+medians AS (SELECT neighborhood, median(frontage) AS usual, median(price) AS median_price FROM s WHERE neighborhood IS NOT NULL GROUP BY 1),
+cleaned AS (
+  SELECT neighborhood, median_price, coalesce(frontage, usual) AS frontage,
+         CASE WHEN area IS NOT NULL THEN least(greatest(area, low), high) END AS area
+  FROM s JOIN medians USING (neighborhood) CROSS JOIN bounds)
+SELECT CAST(row_number() OVER (ORDER BY median_price DESC, neighborhood) AS INTEGER) AS rank, neighborhood, median_price, count(*) AS n,
+       avg(frontage) AS mean_frontage, avg(area) AS mean_lot_area
+FROM cleaned WHERE median_price IS NOT NULL GROUP BY neighborhood, median_price ORDER BY rank LIMIT 10
+"""
+
+_AMOUNTS = ["lot_frontage", "lot_area", "gr_liv_area", "total_bsmt_sf", "first_flr_sf", "second_flr_sf", "yr_sold", "year_built", "overall_qual"]
+_SCALED = ["lot_frontage", "lot_area", "gr_liv_area", "total_bsmt_sf", "total_sf", "house_age"]
+
+
+def _dummies(column: str) -> str:
+    levels = f"(SELECT coalesce(list(DISTINCT {column} ORDER BY {column}), []) FROM house_sales WHERE {column} IS NOT NULL)"
+    return f"list_transform({levels}[2:], lambda v: CAST(coalesce(v = {column}, false) AS INTEGER))"
+
+
+MODEL_TABLE_SQL = f"""
+WITH s AS (
+  SELECT id, sale_price, neighborhood, bldg_type, sale_condition, exter_qual, kitchen_qual,
+         {", ".join(f"CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS {c}" for c in _AMOUNTS)}
+  FROM house_sales),
+grouped AS (SELECT *, median(lot_frontage) OVER (PARTITION BY neighborhood) AS usual FROM s),
+medians AS (SELECT {", ".join(f"median({c}) AS m_{c}" for c in _AMOUNTS)} FROM s),
+filled AS (
+  SELECT id, sale_price, neighborhood, bldg_type, sale_condition, exter_qual, kitchen_qual,
+         coalesce(lot_frontage, usual, m_lot_frontage) AS lot_frontage, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in _AMOUNTS[1:])}
+  FROM grouped CROSS JOIN medians),
+derived AS (SELECT *, yr_sold - year_built AS house_age, total_bsmt_sf + first_flr_sf + second_flr_sf AS total_sf FROM filled),
+spread AS (SELECT {", ".join(f"avg({c}) AS a_{c}, stddev_samp({c}) AS s_{c}" for c in _SCALED)} FROM derived)
+SELECT id, {", ".join(f"CASE WHEN s_{c} > 0 THEN ({c} - a_{c}) / s_{c} ELSE 0 END AS {c}_z" for c in _SCALED)}, overall_qual,
+       (SELECT position FROM level_orders WHERE scale = 'quality' AND level = coalesce(exter_qual, 'None')) AS exter_qual,
+       (SELECT position FROM level_orders WHERE scale = 'quality' AND level = coalesce(kitchen_qual, 'None')) AS kitchen_qual,
+       list_concat({_dummies("neighborhood")}, {_dummies("bldg_type")}, {_dummies("sale_condition")}) AS dummies,
+       CASE WHEN sale_price > 0 AND isfinite(sale_price) THEN ln(sale_price) END AS log_price
+FROM derived CROSS JOIN spread
+"""

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepframe.context import write_table
-from prepframe.functions.columns import blank_to_null, finite_double, trim_ws
+from prepframe.functions.columns import blank_to_null, finite_double, parse_decimal_comma, parse_number
 from prepframe.operators import aggregate, association, charts, features, hypothesis, impute, profile
+from prepframe.operators.chained import chained_impute
 from prepframe.operators.duplicates import repeated_rows
 from prepframe.operators.knn import knn_impute, knn_sweep
 from prepframe.operators.ranks import group_quantiles
-from prepframe.sources.passengers import clean_passengers, read_passengers
+from prepframe.operators.regression import logistic_odds
+from prepframe.sources.passengers import PASSENGER_RAW_SCHEMA, clean_passengers, read_passengers
+from prepframe.sources.tables import read_delimited
 
 KEY = "row_id"
 KNN_NUMERIC = ["pclass", "sibsp", "parch", "fare"]
@@ -168,11 +171,8 @@ def passenger_age_normality(spark, base_dir):
 
 
 def chained_completion(df: DataFrame) -> DataFrame:
-    """Age, fare, siblings and parents by chained equations; sex and port by the class's most frequent value."""
-    from prepframe.operators.chained import chained_impute
-
-    return chained_impute(df, KEY, ["age", "fare", "sibsp", "parch", "pclass"], ["sex", "embarked"],
-                          iterations=5, seed=123, nominal_fill_by=["pclass"])
+    """Age, fare, siblings, parents, class, sex and port by chained equations."""
+    return chained_impute(df, KEY, ["age", "fare", "sibsp", "parch", "pclass"], ["sex", "embarked"], iterations=5, seed=123)
 
 
 def passenger_chained_impute(spark, base_dir):
@@ -203,3 +203,56 @@ def passenger_fare_by_port(spark, base_dir):
     return clean(spark, base_dir).groupBy("embarked", "pclass").agg(
         F.count("*").alias("n"), F.median(finite_double("fare")).alias("median_fare"),
         F.avg((F.col("survived") == 1).cast("double")).alias("survival_rate"))
+
+
+def passenger_missing_patterns(spark, base_dir):
+    """Which columns are missing together, and how often, to choose between dropping and imputing."""
+    return profile.missing_patterns(raw(spark, base_dir))
+
+
+def passenger_fare_density(spark, base_dir):
+    """Density of log10 fares for survivors and victims on one grid, so that the curves can be laid over each other."""
+    paid = clean(spark, base_dir).where(F.col("survived").isNotNull() & (F.col("fare") > 0)).select("survived", F.log10("fare").alias("v"))
+    found = charts.group_density(paid, "v", ["survived"], shared=True).where("bandwidth > 0")
+    return found.select("survived", "point", F.pow(F.lit(10.0), F.col("x")).alias("fare"), "density")
+
+
+def passenger_survival_odds(spark, base_dir):
+    """How class, sex, age and family size each change the odds of surviving, the others held equal."""
+    df = clean(spark, base_dir).withColumn("sex", F.lower("sex")).dropna(subset=["survived", "age", "sibsp", "parch"])
+    return logistic_odds(df.where(F.col("pclass").isin(1, 2, 3) & F.col("sex").isin("male", "female")), F.col("survived") == 1, {
+        "second_class": F.col("pclass") == 2, "third_class": F.col("pclass") == 3, "male": F.col("sex") == "male", "age": F.col("age"),
+        "family_size": F.col("sibsp") + F.col("parch") + 1})
+
+
+def load_text(spark: SparkSession, path: str) -> DataFrame:
+    """Typed passenger list from semicolon-separated text with decimal commas; all rows, columns and texts are kept.
+
+    The typed table is written to the shared folder, and what comes back reads it.
+    """
+    text = read_delimited(spark, path, ";", PASSENGER_RAW_SCHEMA)
+    return write_table(text.withColumns({"age": parse_number("age"), "fare": parse_decimal_comma("fare")}), "passengers-typed")
+
+
+def imputation_recovery(df: DataFrame) -> DataFrame:
+    """How close three ways of filling gaps come to the truth: (variable, method, n_hidden, error).
+
+    ``df`` is a clean passenger table whose columns ``age_hidden``, ``fare_hidden`` and ``sex_hidden`` hold the values
+    that were taken out of ``age``, ``fare`` and ``sex``.  The error is the mean absolute difference, for sex the
+    share of wrong values.
+    """
+    hidden = ["age_hidden", "fare_hidden", "sex_hidden"]
+    gaps = df.drop(*hidden)
+    simple = impute.fill_mode(impute.fill_median(gaps, ["age", "fare"]), ["sex"])
+    chained = chained_impute(gaps, KEY, ["age", "fare", "pclass", "sibsp", "parch"], ["sex"], iterations=5, seed=123)
+    found = None
+    for c, near in (("age", "fare"), ("fare", "age"), ("sex", "fare")):
+        nominal = [x for x in KNN_NOMINAL if x != c]
+        neighbours = knn_impute(gaps, KEY, c, ["pclass", "sibsp", "parch", near], nominal, k=10, order_feature=near)
+        truth = df.where(F.col(f"{c}_hidden").isNotNull()).select(KEY, F.col(f"{c}_hidden").alias("truth"))
+        for method, filled in (("simple", simple), ("neighbours", neighbours), ("chained", chained)):
+            wrong = (F.col(c) != F.col("truth")).cast("double") if c == "sex" else F.abs(F.col(c) - F.col("truth"))
+            own = truth.join(filled.select(KEY, c), KEY).agg(F.lit(c).alias("variable"), F.lit(method).alias("method"),
+                                                             F.count("truth").alias("n_hidden"), F.avg(wrong).alias("error"))
+            found = own if found is None else found.unionByName(own)
+    return found

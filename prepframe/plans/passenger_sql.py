@@ -170,3 +170,20 @@ WITH g AS (
   FROM passenger_list)
 SELECT row_id, first_row_id FROM g WHERE row_id > first_row_id
 """
+
+_TEXT = ["name", "sex", "age", "ticket", "fare", "cabin", "embarked", "boat", "home_dest"]
+_LISTED = ["row_id", "pclass", "survived", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked", "boat", "body", "home_dest"]
+
+
+def _gap(column: str) -> str:
+    blank = f" OR trim({column}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) IN ('', 'NA')" if column in _TEXT else ""
+    return f"CASE WHEN {column} IS NULL{blank} THEN '{column}' END"
+
+
+MISSING_PATTERNS_SQL = f"""
+WITH p AS (SELECT list_filter([{", ".join(map(_gap, _LISTED))}], lambda c: c IS NOT NULL) AS gaps FROM passenger_list),
+n AS (SELECT gaps, 1 AS one FROM p UNION ALL SELECT CAST([] AS VARCHAR[]), 0)
+SELECT array_to_string(gaps, ',') AS missing_columns, CAST(len(gaps) AS INTEGER) AS n_columns, CAST(sum(one) AS BIGINT) AS n,
+       100.0 * sum(one) / (SELECT count(*) FROM passenger_list) AS pct
+FROM n GROUP BY gaps
+"""

@@ -24,9 +24,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     Without a schema the types are inferred, which costs an extra pass over
     the file; pass a schema for large inputs.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = _text_reader(spark, ",")
+    return (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";",
@@ -36,7 +35,14 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";",
     Fields written with a decimal comma stay text here; ``parse_decimal_comma``
     turns them into numbers.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("nullValue", "NA")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    reader = _text_reader(spark, sep)
+    return (reader if schema is None else reader.schema(schema)).csv(path)
+
+
+def _text_reader(spark: SparkSession, sep: str):
+    """Reader for quoted text: quotes inside a field are doubled, and fields keep line breaks and outer white space.
+
+    Since a field may hold line breaks, a file is read by one task; large deliveries come as many files.
+    """
+    return (spark.read.option("header", True).option("sep", sep).option("nullValue", "NA").option("escape", '"')
+            .option("multiLine", True).option("lineSep", "\n"))

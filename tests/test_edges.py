@@ -86,3 +86,13 @@ def test_delimited_text_reads_back(spark, tmp_path):
     df = spark.createDataFrame(rows, "row_id long, fare string, name string")
     df.write.option("header", True).option("sep", ";").option("nullValue", "NA").option("ignoreLeadingWhiteSpace", False).csv(f"{tmp_path}/list")
     assert sorted(map(tuple, read_delimited(spark, f"{tmp_path}/list", schema=df.schema).collect())) == rows
+
+
+def test_delimited_text_keeps_every_character(spark, tmp_path):
+    # Made-up texts with the characters that delimited text gives a meaning.
+    texts = ["a;b", 'say "hi"', "back\\slash\\", "line\nbreak", "cr\r\nlf", "\r", " outer ", "", '"', '\\"', "\t", None]
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(rows, "id long, name string")
+    (df.write.option("header", True).option("sep", ";").option("nullValue", "NA").option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{tmp_path}/list"))
+    assert sorted(map(tuple, read_delimited(spark, f"{tmp_path}/list", schema=df.schema).collect())) == rows

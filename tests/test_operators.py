@@ -328,7 +328,7 @@ def test_chained_imputation_fills_and_keeps_observed(spark):
     rows = [(i, float(x[i]), None if ymiss[i] else float(y[i]), str(g[i]) if i % 17 else None, i % 3)
             for i in range(n)]
     df = spark.createDataFrame(rows, "id long, x double, y double, g string, other int")
-    out = chained_impute(df, "id", ["x", "y"], ["g"], iterations=2, seed=4, nominal_fill_by=[])
+    out = chained_impute(df, "id", ["x", "y"], ["g"], iterations=2, seed=4)
     got = {r["id"]: r for r in out.collect()}
     observed = {float(v) for v in y[~ymiss]}
     for i in range(n):
@@ -338,6 +338,17 @@ def test_chained_imputation_fills_and_keeps_observed(spark):
             assert r["y_imputed"] and r["y"] in observed
         else:
             assert not r["y_imputed"] and r["y"] == pytest.approx(y[i])
+        assert r["g"] in ("u", "v") and r["g_imputed"] == (i % 17 == 0)
+
+
+def test_chained_imputation_predicts_text_from_the_other_columns(spark):
+    rng = np.random.default_rng(3)
+    port = rng.choice(["C", "Q", "S"], 400, p=[0.3, 0.2, 0.5])
+    fare = np.array([{"C": 60.0, "Q": 10.0, "S": 30.0}[p] for p in port]) + rng.normal(0, 3, 400)
+    df = spark.createDataFrame([(i, float(fare[i]), None if i % 5 == 0 else str(port[i])) for i in range(400)], "id long, fare double, port string")
+    got = {r["id"]: r["port"] for r in chained_impute(df, "id", ["fare"], ["port"], iterations=1).collect()}
+    right = np.mean([got[i] == port[i] for i in range(0, 400, 5)])
+    assert right > 0.9 > np.mean(port[::5] == "S")
 
 
 def test_rules_flag_and_localize_minimal_fields(spark):

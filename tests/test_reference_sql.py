@@ -66,6 +66,9 @@ CASES = [
     (house.house_duplicate_sales, house_sql.DUPLICATE_SALES_SQL),
     (passenger.passenger_fare_by_port, passenger_sql.FARE_BY_PORT_SQL),
     (passenger.passenger_duplicate_entries, passenger_sql.DUPLICATE_ENTRIES_SQL),
+    (passenger.passenger_missing_patterns, passenger_sql.MISSING_PATTERNS_SQL),
+    (house.house_top_districts_cleaned, house_sql.TOP_DISTRICTS_CLEANED_SQL),
+    (house.house_model_table, house_sql.MODEL_TABLE_SQL),
 ]
 
 
