@@ -111,3 +111,14 @@ def transform_effect(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = df.select(F.inline(F.array(*parts)))
     return long.groupBy("column_name", "phase").agg(
         F.count("v").cast("bigint").alias("n"), *shape_moments(F.col("v")))
+
+
+def with_dummies(df: DataFrame, cols: Sequence[str], out: str = "dummies") -> DataFrame:
+    """Add an array with a 0 or 1 for every level but the first of each column, in the columns' order.
+
+    Null gives zeros.  The new column's metadata keeps the level lists, also in written tables.  Levels are found in one
+    pass per column and belong to nominal columns with few of them.
+    """
+    levels = {c: [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()] for c in cols}
+    flags = [F.coalesce((F.col(c) == v).cast("int"), F.lit(0)) for c in cols for v in levels[c][1:]]
+    return df.withColumn(out, F.array(*flags).cast("array<int>").alias(out, metadata={"levels": levels}))

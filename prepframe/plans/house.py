@@ -546,15 +546,13 @@ def house_model_table(spark, base_dir):
     df = df.withColumns({"house_age": F.col("yr_sold") - F.col("year_built"),
                          "total_sf": F.col("total_bsmt_sf") + F.col("first_flr_sf") + F.col("second_flr_sf")})
     scaled = ["lot_frontage", "lot_area", "gr_liv_area", "total_bsmt_sf", "total_sf", "house_age"]
-    df = features.zscores(df, scaled)
+    df = features.with_dummies(features.zscores(df, scaled), nominal)
     order = {r["level"]: r["position"] for r in read_table(spark, base_dir, "level_orders").where("scale = 'quality'").collect()}
     codes = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    levels = {c: [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).collect()] for c in nominal}
-    dummies = F.array(*[F.coalesce((F.col(c) == v).cast("int"), F.lit(0)) for c in nominal for v in levels[c][1:]]).cast("array<int>")
     return write_table(df.select(
         KEY, *[F.when(F.col(c).isNotNull(), F.coalesce(F.col(f"{c}_z"), F.lit(0.0))).alias(f"{c}_z") for c in scaled], "overall_qual",
         *[F.try_element_at(codes, F.coalesce(c, F.lit("None"))).cast("int").alias(c) for c in ratings],
-        dummies.alias("dummies", metadata={"levels": levels}), features.safe_log(F.col("sale_price")).alias("log_price")), "house-model-table")
+        "dummies", features.safe_log(F.col("sale_price")).alias("log_price")), "house-model-table")
 
 
 def house_price_model(spark, base_dir):
