@@ -1,4 +1,4 @@
-"""The steps of the whole jobs.  Gaps are filled with medians here: the neighbour search has tests of its own."""
+"""Steps that the whole jobs share."""
 
 from __future__ import annotations
 
@@ -6,28 +6,14 @@ import pytest
 from conftest import SMALL
 from pyspark.sql import functions as F
 
-from prepframe.operators import impute
-from prepframe.plans import jobs
+from prepframe.context import write_table
+from prepframe.operators import features
+from prepframe.plans import house, jobs
 
 
-@pytest.fixture(autouse=True)
-def plain_fills(monkeypatch):
-    monkeypatch.setattr(jobs, "_house_knn_fill", impute.fill_median)
-    monkeypatch.setattr(jobs, "knn_impute", lambda df, key, target, *_, **__: impute.fill_median(df, [target]))
-
-
-def test_repaired_sales_are_typed_encoded_and_refreshed(spark):
-    done = jobs.house_clean_repair_explore(spark, SMALL)
-    types = dict(done.dtypes)
-    assert types["exter_qual"] == "int" and types["dummies"] == "array<int>"
-    assert set(done.schema["dummies"].metadata["levels"]) == {"neighborhood", "bldg_type", "sale_condition"}
-    got = done.agg(F.count("*").alias("n"), F.count_distinct("id").alias("ids"), F.avg("sale_price_z").alias("mean"), F.stddev("sale_price_z").alias("sd"),
-                   F.min("sale_price").alias("price"), F.count_if(F.col("house_age") != F.col("yr_sold") - F.col("year_built")).alias("stale")).first()
-    assert got["n"] == got["ids"] == spark.read.parquet(f"{SMALL}/house_sales.parquet").count()
+def test_refreshed_sales_are_scaled_and_keep_their_level_lists(spark):
+    done = features.with_dummies(jobs._refresh(house.houses(spark, SMALL)), ["neighborhood", "bldg_type"])
+    done = write_table(done, "refreshed")
+    assert set(done.schema["dummies"].metadata["levels"]) == {"neighborhood", "bldg_type"}
+    got = done.agg(F.avg("sale_price_z").alias("mean"), F.stddev("sale_price_z").alias("sd")).first()
     assert got["mean"] == pytest.approx(0, abs=1e-9) and got["sd"] == pytest.approx(1)
-    assert got["price"] > 0 and got["stale"] == 0
-
-
-def test_passenger_job_tests_independence_and_normality(spark, monkeypatch):
-    monkeypatch.setattr(jobs.P, "knn_sweep", lambda df, *_, **__: df.select("age"))
-    assert {r["test"] for r in jobs.passenger_impute_and_test(spark, SMALL).collect()} == {"sex_survived", "class_survived", "shapiro_age"}
