@@ -62,7 +62,9 @@ def frames(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int,
     if size < reach:
         least = np.minimum(least[:size - reach], least[reach - size:])
     new = np.ones(len(least) + 1, bool)
-    new[1:-1] = least[1:] != least[:-1]
+    # A frame also ends after the place of its key: in a run of a short phrase the key comes again within the next
+    # string, so equal strings never share a frame, which would hide them where it is the only one of its key.
+    new[1:-1] = (least[1:] != least[:-1]) | (hashes[:len(least) - 1] == least[:-1])
     new[starts[starts < len(new)]] = True
     stops = ends - length + 1
     new[stops[(stops >= 0) & (stops < len(new))]] = True

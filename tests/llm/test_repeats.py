@@ -52,6 +52,24 @@ def test_removal_matches_looking_up_every_string(spark, monkeypatch, many):
     assert len(got) == len(texts)
 
 
+def fresh_text(draw: random.Random, n: int) -> str:
+    return "".join(draw.choices("abcdefgh", k=n))
+
+
+def assert_removal(spark, texts: list[str]) -> None:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in repeats.remove_repeats(docs).collect()}
+    assert got == dict(enumerate(plain_removal([t.encode() for t in texts], 100)))
+
+
+def test_a_short_run_in_one_document_repeats_itself(spark):
+    draw = random.Random(11)
+    assert_removal(spark, [fresh_text(draw, 300) + "xy" * 60 + fresh_text(draw, 300)])
+    # Invented phrases of 1 to 40 bytes, each said again until it fills a little over 100 bytes.
+    phrases = [fresh_text(draw, n) for n in range(1, 41)]
+    assert_removal(spark, [fresh_text(draw, 300) + (p * 150)[:draw.randint(101 + len(p), 163)] + fresh_text(draw, 300) for p in phrases])
+
+
 def test_repeated_ids_nulls_and_no_rows(spark, no_docs):
     text = "".join(random.Random(9).choices("abcdefgh", k=300))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")
