@@ -48,7 +48,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def frames(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, key: int = KEY) -> tuple[np.ndarray, ...]:
-    """(document, start, end, key, content hash) of all frames of the texts ``data[starts[i]:ends[i]]``."""
+    """(document, start, end, key, content hash) of all frames of the texts ``data[starts[i]:ends[i]]``.
+
+    With a ``key`` of ``length`` every string is a frame of its own.
+    """
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     forth, back = powers(len(data) + 1)

@@ -70,6 +70,15 @@ def test_a_short_run_in_one_document_repeats_itself(spark):
     assert_removal(spark, [fresh_text(draw, 300) + (p * 150)[:draw.randint(101 + len(p), 163)] + fresh_text(draw, 300) for p in phrases])
 
 
+def test_runs_of_one_letter_in_many_contexts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY", 3)
+    draw = random.Random(12)
+    # Made-up lines of one letter; the letters beside them differ, so that only the lines themselves repeat.
+    beside = draw.sample("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 26)
+    assert_removal(spark, [fresh_text(draw, 150) + beside[i] + letter * draw.randint(100, 260) + beside[-i] + fresh_text(draw, 150)
+                           for letter in "-=_.*# ~" for i in range(1, 13)])
+
+
 def test_repeated_ids_nulls_and_no_rows(spark, no_docs):
     text = "".join(random.Random(9).choices("abcdefgh", k=300))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")
