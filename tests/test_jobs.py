@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import SMALL
+from tables import SMALL
 from pyspark.sql import functions as F
 
 from prepframe.context import write_table

@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import to_pandas
+from tables import to_pandas
 from pyspark.sql import functions as F
 
 from prepframe.functions.distributions import chi2_sf_value, normal_cdf, normal_quantile, t_quantile_value

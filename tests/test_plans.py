@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import SMALL
+from tables import SMALL
 
 from prepframe.plans import house, passenger
 

@@ -9,7 +9,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import SMALL, to_pandas
+from tables import SMALL, to_pandas
 
 from prepframe.functions.distributions import chi2_sf_value, t_quantile_value
 from prepframe.operators import association, charts

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import MEDIUM, ODD, assert_same_rows, duck, to_pandas
+from tables import MEDIUM, ODD, assert_same_rows, duck, to_pandas
 
 from prepframe.plans import house, house_sql, passenger, passenger_sql
 

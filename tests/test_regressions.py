@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import ODD, to_pandas
+from tables import ODD, to_pandas
 from pyspark.sql import functions as F
 
 from prepframe.operators.regression import logistic_odds
