@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +31,16 @@ def small_side(table: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> Data
 
 def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+#: Where a text can be cut without cutting a word: before a blank or line break that follows a word.
+_GAP = re.compile(r"(?<=[^\s\x1c-\x1f])(?=[ \t-\r])")
+
+
+def text_slices(text: str, length: int = 1 << 20) -> Iterator[str]:
+    """A text in parts of about ``length`` characters that begin at the white space between two words."""
+    start = 0
+    while len(text) - start > length and (gap := _GAP.search(text, start + length)):
+        yield text[start:gap.start()]
+        start = gap.start()
+    yield text[start:]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepframe.llm import exact_dedup, mixing, pieces, quality, repeats, sharding, simhash, top_k, toxicity, url_filter
+from prepframe.llm import (exact_dedup, mixing, periodic, pieces, quality, repeats, sharding, simhash, token_counts, top_k,
+                           toxicity, url_filter)
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -79,3 +80,27 @@ def vocabulary() -> str:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that earlier text has."""
     return repeats.remove_repeats(_read(spark, base_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document under a byte-level vocabulary, and whether they exceed a context of 1,024."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(_read(spark, base_dir, "documents"), token_counts.load_vocabulary(path), limit=1024)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """One row per document: its number of periodic runs, the run that repeats its period most often, and digests.
+
+    Of runs that repeat equally often the first, then the one of the shortest period counts.  ``runs_sha256``
+    covers all runs as lines of start, length and period, ``collapsed_sha256`` the text without repetitions.
+    """
+    found = periodic.collapse_runs(docs)
+    longer = lambda one, two: one["length"] * two["period"] > two["length"] * one["period"]
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    best = F.aggregate("runs", nothing, lambda top, run: F.when(top.isNull() | longer(run, top), run).otherwise(top))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("best.length * 1000 DIV best.period").alias("exponent_milli"),
+                    digest(F.concat_ws("", lines)).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256")))
