@@ -138,17 +138,21 @@ def _framed(length: int, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids = batch.column("text"), batch.column("doc_id").to_numpy()
-            sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+            whole = pc.binary_length(texts).to_numpy().astype(np.int64)
+            # A long text is cut into slices; each holds the strings that start in its first CHUNK bytes.
+            slices = np.maximum(1, -(-(whole - length + 1) // CHUNK))
+            row = np.repeat(np.arange(len(whole)), slices)
+            offset = (np.arange(len(row)) - np.repeat(np.cumsum(slices) - slices, slices)) * CHUNK
+            sizes = np.minimum(whole[row] - offset, CHUNK + length - 1)
             groups = np.cumsum(sizes) // CHUNK
             for g in np.unique(groups):
-                own = np.flatnonzero(groups == g)
-                data = np.frombuffer(b"".join(texts[int(i)].as_buffer().to_pybytes() for i in own), np.uint8)
+                own = np.flatnonzero((groups == g) & (sizes > 0))
+                data = np.frombuffer(b"".join(texts[int(row[i])].as_buffer().slice(int(offset[i]), int(sizes[i])) for i in own), np.uint8)
                 ends = np.cumsum(sizes[own], dtype=np.int64)
                 starts = ends - sizes[own]
-                full = sizes[own] > 0
-                doc, a, e, least, content = frames(data, starts[full], ends[full], length, key)
-                at = starts[full][doc]
-                doc, span = ids[own][full][doc], pack(a - at, e - at)
+                doc, a, e, least, content = frames(data, starts, ends, length, key)
+                shift = offset[own][doc] - starts[doc]
+                doc, span = ids[row[own]][doc], pack(a + shift, e + shift)
                 order, first = copies(least, content, doc, span)
                 kept = np.sort(order[first])  # neighbours compress well
                 yield _batch(key=least[kept].view(np.int64), content=content[kept].view(np.int64), doc_id=doc[kept], span=span[kept], done=np.zeros(len(kept), bool))

@@ -40,6 +40,18 @@ def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
+def _numbered(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` with their ``number`` among those of equal ``by``, from 0 without gaps.
+
+    The rows of each cell are numbered on their own, after those of the earlier cells.
+    """
+    before = (rows.groupBy(*by, "cell").count()
+              .withColumn("first", F.sum("count").over(Window.partitionBy(*by).orderBy("cell")) - F.col("count")).drop("count"))
+    own = F.row_number().over(Window.partitionBy(*by, "cell").orderBy("doc_id", "text_crc32", "size")) - 1
+    return (rows.withColumn("own", own).join(F.broadcast(before), [*by, "cell"])
+            .withColumn("number", (F.col("first") + F.col("own")).cast("long")).drop("first", "own"))
+
+
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Place every row in one of ``shards`` shards whose byte sizes are nearly equal.
 
@@ -66,26 +78,24 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     items, sizes = [], []
     for u in units:
         size = np.array([float(u[c]) for c in SIZES])
-        pieces = max(1, int(np.ceil(2 * shards * size[0] / max(whole[0, 0], 1.0)))) if u["code"] is not None else 1
-        pieces = 8 * pieces if pieces > 1 else 1
-        items += [(u["code"], u["bundle"], piece, pieces) for piece in range(pieces)]
-        sizes += [size / pieces] * pieces
+        pieces = int(np.ceil(2 * shards * size[0] / max(whole[0, 0], 1.0)))
+        # The rows of a group are alike, so its pieces are as exact as their numbers of rows.
+        pieces = min(8 * pieces, u["rows"]) if u["code"] is not None and pieces > 1 else 1
+        for piece in range(pieces):
+            items.append((u["code"], u["bundle"], piece, pieces))
+            sizes.append(size * (len(range(piece, u["rows"], pieces)) / u["rows"]))
     placed = pack(np.array(sizes).reshape(-1, 3), shards)
     plan = [(*item, int(s)) for item, s in zip(items, placed)]
     table = lambda part, schema: F.broadcast(spark.createDataFrame(part, schema))
-    single = table([(c, p, n, s) for c, _, p, n, s in plan if c is not None], "code long, piece long, pieces long, own long")
-    pieces = table(sorted({(c, n) for c, _, _, n, _ in plan if c is not None}), "code long, pieces long")
+    single = table([(c, p, s) for c, _, p, _, s in plan if c is not None], "code long, piece long, own long")
+    pieces = table(sorted({(c, n) for c, _, _, n, _ in plan if n > 1}), "code long, pieces long")
     bundles = table([(b, s) for c, b, _, _, s in plan if c is None], "bundle long, shared long")
-    dealt = (rows.join(pieces, "code", "left")
-             .withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1))))
+    parted = rows.withColumn("cell", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(CELLS))).join(pieces, "code", "left")
+    split = _numbered(parted.where("pieces IS NOT NULL"), ["code"]).withColumn("piece", F.col("number") % F.col("pieces")).drop("number")
+    dealt = (parted.where("pieces IS NULL").withColumn("piece", F.lit(0).cast("long")).unionByName(split)
              .withColumn("bundle", F.pmod("code", F.lit(BUNDLES)))
-             .join(single.drop("pieces"), ["code", "piece"], "left").join(bundles, "bundle", "left")
-             .select("doc_id", "size", "text_crc32", F.coalesce("own", "shared").cast("int").alias("shard"),
-                     F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(CELLS)).alias("cell")))
-    # Slots: the rows of each cell are numbered on their own, after those of the shard's earlier cells.
-    before = (dealt.groupBy("shard", "cell").count()
-              .withColumn("first", F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")))
-    number = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("doc_id", "text_crc32", "size")) - 1
-    return (dealt.withColumn("number", number).join(F.broadcast(before.drop("count")), ["shard", "cell"])
+             .join(single, ["code", "piece"], "left").join(bundles, "bundle", "left")
+             .select("doc_id", "size", "text_crc32", F.coalesce("own", "shared").cast("int").alias("shard"), "cell"))
+    return (_numbered(dealt, ["shard"])
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                    (F.col("first") + F.col("number")).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
+                    F.col("number").alias("slot"), F.lit(None).cast("int").alias("grown_shard")))

@@ -40,9 +40,10 @@ def made_up_passages() -> list[str | None]:
     return texts + [None, "", "x" * 99, "x" * 100, "x" * 1000, "xy" * 400, "\0" * 300, "a\0" * 150, fresh(50_000), passages[0] * 3]
 
 
-@pytest.mark.parametrize("many", [500, 3])
-def test_removal_matches_looking_up_every_string(spark, monkeypatch, many):
+@pytest.mark.parametrize(("many", "chunk"), [(500, repeats.CHUNK), (3, repeats.CHUNK), (500, 700)])
+def test_removal_matches_looking_up_every_string(spark, monkeypatch, many, chunk):
     monkeypatch.setattr(repeats, "MANY", many)
+    monkeypatch.setattr(repeats, "CHUNK", chunk)  # longer texts are cut into slices
     texts = made_up_passages()
     docs = spark.createDataFrame([(i, t, "7") for i, t in enumerate(texts)], "doc_id long, text string, key string").repartition(6)
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}

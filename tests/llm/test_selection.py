@@ -168,3 +168,15 @@ def test_no_rows_give_no_rows(spark, no_docs):
     for result in (exact_dedup.exact_duplicates(no_docs), sharding.shard_documents(no_docs), mixing.mix_sources(no_docs),
                    simhash.near_duplicates(no_docs), top_k.top_products(none, none), url_filter.judge_urls(pages)):
         assert result.count() == 0
+
+
+def test_shards_of_a_small_table_are_level(spark):
+    # Made-up texts: one nearly fills a shard, one has eight copies, the others differ in length.
+    sizes = [9000] + [1500] * 8 + [200 + 37 * i % 2300 for i in range(191)]
+    docs = spark.createDataFrame([(i, ("c" if s == 1500 else f"{i} ") + "x" * s) for i, s in enumerate(sizes)], "doc_id long, text string")
+    rows = sharding.shard_documents(docs).collect()
+    held = [sum(r["size"] for r in rows if r["shard"] == k) for k in range(24)]
+    mean = sum(held) / 24
+    assert len(rows) == 200 and max(held) <= max(1.1 * mean, max(r["size"] for r in rows)) and min(held) >= 0.9 * mean
+    for k in range(24):
+        assert sorted(r["slot"] for r in rows if r["shard"] == k) == list(range(sum(r["shard"] == k for r in rows)))
