@@ -2,7 +2,7 @@
 
 Every fill is a statistics table joined back to the rows: one row for a
 column statistic (broadcast to every task), one row per group for a group
-statistic (joined null-safely, so a null key is a group of its own).
+statistic (a null key is a group of its own).
 Observed cells are never changed.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import finite_double
-from prepframe.operators.aggregate import null_safe_join, stats_join
+from prepframe.operators.aggregate import stats_join
+from prepframe.operators.joins import join_per_key
 from prepframe.operators.ranks import group_quantiles
 
 
@@ -78,7 +79,7 @@ def fill_group_median(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """
     by = list(by)
     med = group_quantiles(df, col, [0.5], ["_gmed"], by=by).drop("n")
-    joined = null_safe_join(df, med, by)
+    joined = join_per_key(df, med, by)
     return joined.withColumn(col, F.coalesce(F.col(col).cast("double"), F.col("_gmed"))).drop("_gmed")
 
 
@@ -92,7 +93,7 @@ def group_modes(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
 def fill_group_mode(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """Fill nulls in ``col`` with its group's most frequent value."""
     by = list(by)
-    joined = null_safe_join(df, group_modes(df, col, by), by)
+    joined = join_per_key(df, group_modes(df, col, by), by)
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_gmode"))).drop("_gmode")
 
 

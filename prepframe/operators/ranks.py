@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from prepframe.context import rank_buckets
 from prepframe.functions.columns import finite_double
+from prepframe.operators.joins import join_per_key
 
 BUCKET = "_bucket"
 INF = float("inf")
@@ -223,10 +224,7 @@ def midranks(df: DataFrame, col: str, key: str, by: Sequence[str] = (),
     ranked, _ = value_ranks(df, col, by)
     ranks = ranked.select(*by, "value", (F.col("below") + (F.col("n") + 1) / 2.0).alias(out))
     rows = df.select(key, *by, finite_double(col).alias("value"))
-    cond = _null_safe_on(rows, ranks, by)
-    eq = rows["value"] == ranks["value"]
-    cond = eq if cond is None else cond & eq
-    return rows.join(ranks, on=cond, how="left").select(rows[key], ranks[out])
+    return join_per_key(rows, ranks, [*by, "value"]).select(key, out)
 
 
 def group_cut_points(df: DataFrame, group: str, value: str, n_buckets: int) -> dict:
