@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from prepframe.context import write_table
 from prepframe.functions.columns import finite_double
-from prepframe.operators import (aggregate, association, charts, features, hypothesis, impute, outliers,
-                                 profile, rules, trends)
+from prepframe.operators import (aggregate, association, charts, features, hypothesis, impute, nearest,
+                                 outliers, profile, rules, trends)
 from prepframe.operators.duplicates import repeated_rows
 from prepframe.operators.medcouple import medcouple
 from prepframe.operators.ranks import group_quantiles, midranks
@@ -228,6 +228,24 @@ def house_ordinal_codes(spark, base_dir):
     return ordinal_codes(df, level_positions(spark, base_dir), ORDINAL_SCALES)
 
 
+def house_comparable_sales(spark, base_dir):
+    """For each sale of the latest year, the five most similar earlier sales of its neighborhood, to appraise it by.
+
+    Similarity covers every column but the identifier and the price; quality ratings count as numbers.
+    """
+    df = houses(spark, base_dir)
+    ratings = [c for c in string_columns(df) if c.endswith(("_qual", "_cond", "_qc", "_qu"))]
+    levels = [c for c in string_columns(df) if c not in ratings]
+    df = ordinal_codes(df, level_positions(spark, base_dir), dict.fromkeys(ratings, "quality"))
+    df = df.withColumn("_district", F.col("neighborhood")).fillna("None", levels)
+    numeric = numeric_columns(df, exclude=[KEY, "sale_price", "ms_subclass"])
+    df = write_table(aggregate.stats_join(df, df.agg(F.max("yr_sold").alias("_latest"))), "comparable-sales")
+    latest = df.where(F.col("yr_sold") == F.col("_latest")).withColumn("sale_price", F.lit(None).cast("double"))
+    earlier = df.where((F.col("yr_sold") < F.col("_latest")) & (F.col("sale_price") > 0))
+    near = nearest.nearest_rows(latest, earlier, KEY, nearest.spans(df, numeric), [*levels, "ms_subclass"], ["sale_price"], k=5, by="_district")
+    return near.select(KEY, "rank", F.col("near_key").alias("comp_id"), "distance", F.col("near_value").alias("comp_price"))
+
+
 def house_one_hot(spark, base_dir):
     df = houses(spark, base_dir)
     sources = ["bldg_type", "sale_condition"]
