@@ -110,12 +110,22 @@ def complete(rules: Sequence[Rule]) -> list[Rule]:
     return sorted(_tightest(found))
 
 
+#: Prefix of the columns that hold each field as a finite number.
+NUMBER = "_number_"
+
+
+def _with_numbers(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    fields = {c for r in rules for c, _ in r.factors}
+    return df.withColumns({NUMBER + c: finite_double(c) for c in df.columns if c in fields})
+
+
 def _total(rule: Rule, skipped: str | None = None) -> Column:
-    """The rule's sum, without the ``skipped`` column; null if a column isn't finite."""
-    return sum((float(f) * finite_double(c) for c, f in rule.factors if c != skipped), F.lit(0.0))
+    """The rule's sum, without the ``skipped`` column; null if a number is missing."""
+    terms = [F.col(NUMBER + c) if f == 1 else -F.col(NUMBER + c) if f == -1 else float(f) * F.col(NUMBER + c) for c, f in rule.factors if c != skipped]
+    return sum(terms[1:], terms[0]) if terms else F.lit(0.0)
 
 
-def broken(rules: Sequence[Rule]) -> Column:
+def _broken(rules: Sequence[Rule]) -> Column:
     """Numbers of the rules that a row breaks; a rule with a missing value can't be broken."""
     fails = [_total(r) >= float(r.limit) if r.strict else _total(r) > float(r.limit) for r in rules]
     return F.array_compact(F.array(*[F.when(fail, F.lit(i)) for i, fail in enumerate(fails)]))
@@ -148,7 +158,7 @@ def localize_linked(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             part["changed"] = [smallest_hitting_set([columns[i] for i in numbers], order) for numbers in part["_broken"]]
             yield part
 
-    marked = df.withColumn("_broken", broken(known))
+    marked = _with_numbers(df, known).withColumn("_broken", _broken(known)).select(*order, "_broken")
     patterns = marked.select("_broken").distinct().mapInPandas(choose, "_broken array<int>, changed array<string>")
     return join_per_key(marked, patterns, ["_broken"]).drop("_broken")
 
@@ -161,24 +171,28 @@ def repair_linked(located: DataFrame, rules: Sequence[Rule], preferred: Mapping[
     are whole numbers.
     """
     known, preferred = complete(rules), dict(preferred or {})
-    fields = [c for c in located.columns if any(c in dict(r.factors) for r in known)]
-    opened = located.withColumns({f"_old_{c}": F.col(c) for c in fields}).withColumns(
-        {c: F.when(~F.array_contains("changed", c), F.col(c)) for c in fields})
+    opened = _with_numbers(located, known)
+    fields = [c for c in located.columns if NUMBER + c in opened.columns]
+    opened = opened.withColumns({f"_wish_{c}": F.coalesce(finite_double(preferred[c]), F.col(NUMBER + c)) if c in preferred else F.col(NUMBER + c)
+                                 for c in fields})
+    opened = opened.withColumns({NUMBER + c: F.when(~F.array_contains("changed", c), F.col(NUMBER + c)) for c in fields})
     for c in fields:
-        wish = preferred[c] if c in preferred else F.lit(None)
-        wish = F.coalesce(finite_double(wish.cast("double")), finite_double(f"_old_{c}"))
-        # A rule with fields that are still open gives null, which the least and greatest pass over.
-        bound = {(side, exact): [(float(r.limit - r.slack * exact) - _total(r, c)) / float(f) for r in known for f in [dict(r.factors).get(c, 0)] if f * side > 0]
-                 for side in (1, -1) for exact in (0, 1)}
-        high, aim_high = (F.least(*bound[1, exact], F.lit(None), F.lit(None)) for exact in (0, 1))
-        low, aim_low = (F.greatest(*bound[-1, exact], F.lit(None), F.lit(None)) for exact in (0, 1))
-        value = F.greatest(F.least(F.greatest(F.least(wish, aim_high), aim_low), high), low)
-        strict = {s for r in known if r.strict for s in [dict(r.factors).get(c)] if s}
-        if strict:  # a strict bound itself is not allowed: go halfway to the other bound, or one beyond
-            inner = F.coalesce((low + high) / 2, low + 1, high - 1)
-            value = F.when((value <= low) | (value >= high), inner).otherwise(value)
-        opened = opened.withColumn(c, F.when(F.array_contains("changed", c), value.cast(located.schema[c].dataType)).otherwise(F.col(c)))
-    return opened.drop(*[f"_old_{c}" for c in fields])
+        about = [(r, dict(r.factors)[c]) for r in known if c in dict(r.factors)]
+
+        def nearest_bound(side: int, exact: bool) -> Column:
+            """Least upper (``side`` 1) or greatest lower bound; a rule with fields that are still open gives null and is passed over."""
+            bounds = [(float(r.limit - r.slack * exact) - _total(r, c)) / float(f) for r, f in about if f * side > 0]
+            return (F.least if side > 0 else F.greatest)(*bounds, F.lit(None).cast("double"), F.lit(None).cast("double"))
+
+        value = F.col(f"_wish_{c}")
+        for exact in sorted({bool(r.slack) for r, _ in about} | {False}, reverse=True):
+            value = F.greatest(F.least(value, nearest_bound(1, exact)), nearest_bound(-1, exact))
+        if any(r.strict for r, _ in about):  # a strict bound itself is not allowed: go halfway to the other bound, or one beyond
+            low, high = nearest_bound(-1, False), nearest_bound(1, False)
+            value = F.when((value <= low) | (value >= high), F.coalesce((low + high) / 2, low + 1, high - 1)).otherwise(value)
+        opened = opened.withColumn(NUMBER + c, F.when(F.array_contains("changed", c), value).otherwise(F.col(NUMBER + c)))
+    new = {c: F.when(F.array_contains("changed", c), F.col(NUMBER + c).cast(located.schema[c].dataType)).otherwise(F.col(c)) for c in fields}
+    return opened.withColumns(new).select(located.columns)
 
 
 def described(rule: Rule) -> str:
@@ -189,4 +203,4 @@ def described(rule: Rule) -> str:
 def breaking_rows(df: DataFrame, rules: Sequence[Rule], key: str) -> DataFrame:
     """(rule, key): the rows that break each of the given rules."""
     names = F.array(*[F.lit(described(r)) for r in rules])
-    return df.select(F.explode(broken(rules)).alias("_rule"), key).select(F.get(names, F.col("_rule")).alias("rule"), key)
+    return _with_numbers(df, rules).select(F.explode(_broken(rules)).alias("_rule"), key).select(F.get(names, F.col("_rule")).alias("rule"), key)
