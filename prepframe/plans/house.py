@@ -99,6 +99,12 @@ def house_profile(spark, base_dir):
     return profile.profile(houses(spark, base_dir))
 
 
+def house_column_shapes(spark, base_dir):
+    """A small histogram of every number and the commonest levels of every text; dwelling codes count as levels."""
+    df = houses(spark, base_dir)
+    return profile.column_shapes(df, numeric_columns(df, exclude=[KEY, "ms_subclass"]), [*string_columns(df), "ms_subclass"])
+
+
 def house_dominant_share(spark, base_dir):
     df = houses(spark, base_dir)
     return aggregate.dominant_share(df, [c for c in df.columns if c != KEY])
