@@ -21,7 +21,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -107,11 +107,23 @@ def normal_cdf(z) -> Column:
 def normal_quantile(p) -> Column:
     """Inverse standard normal CDF (AS 241) of a probability column in (0, 1)."""
     p = _col(p).cast("double")
+    return _quantile(p, F.sqrt(-F.log(F.least(p, 1.0 - p))))
+
+
+def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
+    """``df`` with the inverse standard normal CDF of ``p`` in the column ``out``.
+
+    The steps are columns of their own, so the generated code stays within what the JVM compiles.
+    """
+    steps = df.withColumn("_p", p.cast("double")).withColumn("_tail", F.sqrt(-F.log(F.least(F.col("_p"), 1.0 - F.col("_p")))))
+    return steps.withColumn(out, _quantile(F.col("_p"), F.col("_tail"))).drop("_p", "_tail")
+
+
+def _quantile(p: Column, r_t: Column) -> Column:
     q = p - 0.5
     r_c = 0.180625 - q * q
     central = q * _poly_low_first([_lit(c) for c in _A], r_c) / _poly_low_first(
         [_lit(c) for c in _B], r_c)
-    r_t = F.sqrt(-F.log(F.least(p, 1.0 - p)))
     mid_r = r_t - 1.6
     far_r = r_t - 5.0
     mid = _poly_low_first([_lit(c) for c in _C], mid_r) / _poly_low_first([_lit(c) for c in _D], mid_r)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import finite_double
+from prepframe.operators.stacking import stacked
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
@@ -121,9 +122,7 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
 def long_text(df: DataFrame, cols: Sequence[str], name: str = "column_name",
               value: str = "level") -> DataFrame:
     """Text columns stacked to (name, value) in one pass, nulls kept."""
-    cols = list(cols)
-    packed = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("string").alias(value)) for c in cols])
-    return df.select(F.inline(packed))
+    return stacked(df, [F.struct(F.lit(c).alias(name), F.col(c).cast("string").alias(value)) for c in cols])
 
 
 def top_levels(df: DataFrame, cols: Sequence[str], k: int = 15) -> DataFrame:
@@ -142,7 +141,7 @@ def top_levels(df: DataFrame, cols: Sequence[str], k: int = 15) -> DataFrame:
 def _as_text(df: DataFrame, c: str) -> Column:
     """A value as text that is equal for equal values; adding 0.0 makes one zero of 0.0 and -0.0."""
     value = F.col(c) + F.lit(0.0).cast(df.schema[c].dataType) if df.schema[c].dataType.typeName() in ("double", "float") else F.col(c)
-    return F.to_json(F.struct(value.alias("v")))
+    return value.cast("string")
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -158,7 +157,7 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         parts.append(F.struct(F.lit(c).alias("column_name"),
                               F.col(c).isNull().alias("is_null"),
                               _as_text(df, c).alias("v")))
-    pairs = df.select(F.inline(F.array(*parts))).distinct()
+    pairs = stacked(df, parts).distinct()
     return pairs.groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
 
 
@@ -169,10 +168,9 @@ def dominant_share(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     parts = [F.struct(F.lit(c).alias("column_name"),
-                      F.when(F.col(c).isNotNull(), _as_text(df, c)).alias("v"))
+                      _as_text(df, c).alias("v"))
              for c in cols]
-    stacked = df.select(F.inline(F.array(*parts)))
-    counts = stacked.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(
+    counts = stacked(df, parts).where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(
         F.count(F.lit(1)).alias("n"))
     per_col = counts.groupBy("column_name").agg(F.sum("n").alias("n_nonnull"), F.max("n").alias("top_count"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")

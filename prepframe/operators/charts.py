@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepframe.functions.columns import finite_double
-from prepframe.functions.distributions import SQRT_2PI, normal_pdf, normal_quantile, normal_quantile_value
+from prepframe.functions.distributions import SQRT_2PI, normal_pdf, normal_quantile_value, with_normal_quantile
 from prepframe.operators.aggregate import null_safe_join
 from prepframe.operators.aggregate import stats_join
 from prepframe.operators.outliers import count_outside, quartiles, weighted_moments
@@ -147,7 +147,7 @@ def qq_points(df: DataFrame, col: str, key: str) -> DataFrame:
     j = stats_join(pos, q.select("n", "b", "intercept"))
     a = F.when(F.col("n") <= 10, F.lit(0.375)).otherwise(F.lit(0.5))
     p = (F.col("pos") - a) / (F.col("n") + 1 - 2 * a)
-    return j.withColumn("P", p).withColumn("z", normal_quantile(F.col("P"))).withColumn(
+    return with_normal_quantile(j.withColumn("P", p), F.col("P"), "z").withColumn(
         "line", F.col("intercept") + F.col("b") * F.col("z"))
 
 

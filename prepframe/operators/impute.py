@@ -17,6 +17,7 @@ from prepframe.functions.columns import finite_double
 from prepframe.operators.aggregate import stats_join
 from prepframe.operators.joins import join_per_key
 from prepframe.operators.ranks import group_quantiles
+from prepframe.operators.stacking import stacked
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object], blank_text: bool = False) -> DataFrame:
@@ -55,9 +56,7 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     value costs nothing extra.
     """
     cols = list(cols)
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v")) for c in cols])))
-    counts = stacked.where(F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = stacked(df, [F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v")) for c in cols]).where(F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy("_c").agg(F.min_by("_v", F.struct(-F.col("_n"), F.col("_v"))).alias("_mode"))
     return best.agg(*[F.max(F.when(F.col("_c") == c, F.col("_mode"))).alias(c) for c in cols])
 

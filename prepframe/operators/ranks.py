@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from prepframe.context import rank_buckets
 from prepframe.functions.columns import finite_double
 from prepframe.operators.joins import join_per_key
+from prepframe.operators.stacking import stacked
 
 BUCKET = "_bucket"
 INF = float("inf")
@@ -88,21 +89,11 @@ def add_buckets(df: DataFrame, cols: Sequence[str], buckets: int | None = None,
 def long_values(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
                 name: str = "column_name", value: str = "value",
                 with_buckets: bool = True, buckets: int | None = None) -> DataFrame:
-    """Finite values of ``cols`` in long form: (ids..., name, value[, _bucket]).
-
-    All columns are stacked in one pass over the input (an Expand), so the
-    number of scans does not grow with the number of columns.
-    """
-    cols = list(cols)
+    """Finite values of ``cols`` in long form: (ids..., name, value[, _bucket])."""
     base = add_buckets(df, cols, buckets) if with_buckets else df
-    fields = []
-    for c in cols:
-        parts = [F.lit(c).alias(name), finite_double(c).alias(value)]
-        if with_buckets:
-            parts.append(F.col("_b_" + c).alias(BUCKET))
-        fields.append(F.struct(*parts))
-    stacked = base.select(*ids, F.explode(F.array(*fields)).alias("_s"))
-    return stacked.select(*ids, "_s.*").where(F.col(value).isNotNull())
+    cells = [F.struct(F.lit(c).alias(name), finite_double(c).alias(value), *([F.col("_b_" + c).alias(BUCKET)] if with_buckets else []))
+             for c in cols]
+    return stacked(base, cells, ids).where(F.col(value).isNotNull())
 
 
 def prefix_counts(long_df: DataFrame, groups: Sequence[str], value: str = "value",

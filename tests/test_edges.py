@@ -96,3 +96,10 @@ def test_delimited_text_keeps_every_character(spark, tmp_path):
     (df.write.option("header", True).option("sep", ";").option("nullValue", "NA").option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{tmp_path}/list"))
     assert sorted(map(tuple, read_delimited(spark, f"{tmp_path}/list", schema=df.schema).collect())) == rows
+
+
+def test_shapiro_wilk_over_blocks_of_ties(spark, monkeypatch):
+    df = spark.createDataFrame([(float(v),) for v in [1] * 30 + [2] * 50 + [3] * 17 + [7]], "x double")
+    want = hypothesis.shapiro_wilk(df, "x").first()
+    monkeypatch.setattr(hypothesis, "TIES", 7)
+    assert hypothesis.shapiro_wilk(df, "x").first()["statistic"] == pytest.approx(want["statistic"], abs=1e-12) and want["n"] == 98
