@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from prepframe.context import write_table
 from prepframe.functions.columns import finite_double
-from prepframe.operators import (aggregate, association, charts, features, hypothesis, impute, nearest,
+from prepframe.operators import (aggregate, association, charts, features, hypothesis, impute, index, nearest,
                                  outliers, profile, rules, trends)
 from prepframe.operators.duplicates import repeated_rows
 from prepframe.operators.medcouple import medcouple
@@ -252,6 +252,14 @@ def house_comparable_sales(spark, base_dir):
     return near.select(KEY, "rank", F.col("near_key").alias("comp_id"), "distance", F.col("near_value").alias("comp_price"))
 
 
+def house_price_index(spark, base_dir):
+    """Prices per year of sale for houses alike in size, quality, age and neighborhood; the earliest year is 100."""
+    df = houses(spark, base_dir)
+    log = lambda c: F.when(F.col(c) > 0, F.ln(c))
+    controls = {"size": log("gr_liv_area"), "quality": F.col("overall_qual"), "age": F.col("yr_sold") - F.col("year_built")}
+    return index.period_index(df, log("sale_price"), "yr_sold", "neighborhood", controls).withColumnRenamed("index", "price_index")
+
+
 def house_one_hot(spark, base_dir):
     df = houses(spark, base_dir)
     sources = ["bldg_type", "sale_condition"]

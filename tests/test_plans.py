@@ -35,8 +35,9 @@ def test_no_python_and_pruned_scan(spark, query, columns):
     plan = _plan(query(spark, SMALL))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     read = set()
-    for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
-        read |= {field.split(":")[0] for field in schema.split(",")}
+    for path, schema in re.findall(r"Location: [^\[\n]*\[([^\]\n]*)\].*ReadSchema: struct<([^>]*)>", plan):
+        if SMALL in path:  # statistics that the query wrote itself have columns of their own
+            read |= {field.split(":")[0] for field in schema.split(",")}
     assert read and read <= columns, read - columns
 
 
