@@ -80,7 +80,8 @@ def add_buckets(df: DataFrame, cols: Sequence[str], buckets: int | None = None,
         splits.append([-INF] + (cuts or [0.0]) + [INF])
     tmp_in = [f"_bv_{i}" for i in range(len(cols))]
     tmp_out = [prefix + c for c in cols]
-    staged = df.withColumns({t: finite_double(c) for t, c in zip(tmp_in, cols)})
+    # Adding zero makes -0.0 the same value as 0.0, as it is in grouping and joins but not in the binary search.
+    staged = df.withColumns({t: finite_double(c) + 0.0 for t, c in zip(tmp_in, cols)})
     bucketizer = Bucketizer(splitsArray=splits, inputCols=tmp_in, outputCols=tmp_out,
                             handleInvalid="keep")
     return bucketizer.transform(staged).drop(*tmp_in)
@@ -97,7 +98,7 @@ def long_values(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
 
 
 def prefix_counts(long_df: DataFrame, groups: Sequence[str], value: str = "value",
-                  bucket: str = BUCKET) -> tuple[DataFrame, DataFrame]:
+                  bucket: str = BUCKET, flags: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Exact rank table of ``value`` within each group.
 
     Returns ``(ranked, sizes)``:
@@ -106,25 +107,29 @@ def prefix_counts(long_df: DataFrame, groups: Sequence[str], value: str = "value
       that value) and ``below`` (rows of the group with a smaller value).
     * ``sizes``: one row per group with ``n_group``.
 
+    For each boolean column in ``flags``, ``n_<flag>`` and ``below_<flag>`` count
+    only the rows where it is true, so one table ranks many subsets of the rows.
     ``bucket`` must be non-decreasing in ``value`` (see ``add_buckets``).
     """
     groups = list(groups)
-    counts = long_df.groupBy(*groups, bucket, value).agg(F.count(F.lit(1)).alias("n"))
+    ends = ["", *[f"_{f}" for f in flags]]
+    counts = long_df.groupBy(*groups, bucket, value).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(f)).alias(f"n_{f}") for f in flags])
     in_bucket = Window.partitionBy(*groups, bucket).orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = counts.withColumn("_below_in", F.coalesce(F.sum("n").over(in_bucket), F.lit(0)))
-    totals = counts.groupBy(*groups, bucket).agg(F.sum("n").alias("_bn"))
+    local = counts.withColumns({f"_below_in{e}": F.coalesce(F.sum(f"n{e}").over(in_bucket), F.lit(0)) for e in ends})
+    totals = counts.groupBy(*groups, bucket).agg(*[F.sum(f"n{e}").alias(f"_bn{e}") for e in ends])
     across = Window.partitionBy(*groups).orderBy(bucket)
     offsets = totals.select(
         *groups, bucket,
-        F.coalesce(F.sum("_bn").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_bn{e}").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                     F.lit(0)).alias(f"_off{e}") for e in ends],
         F.sum("_bn").over(Window.partitionBy(*groups)).alias("n_group"),
     )
     joined = local.join(offsets, on=_null_safe_on(local, offsets, groups + [bucket]))
     ranked = joined.select(
-        *[local[g] for g in groups], local[value], local["n"],
-        (offsets["_off"] + local["_below_in"]).alias("below"),
+        *[local[g] for g in groups], local[value], *[local[f"n{e}"] for e in ends],
+        *[(offsets[f"_off{e}"] + local[f"_below_in{e}"]).alias(f"below{e}") for e in ends],
         offsets["n_group"],
     )
     sizes = offsets.select(*groups, "n_group").distinct()
@@ -247,12 +252,12 @@ def bucketize_by_group(df: DataFrame, group: str, value: str, cuts: dict, out: s
     if isinstance(cuts, (list, tuple)):
         splits = [-INF] + list(cuts) + [INF]
         return Bucketizer(splits=splits, inputCol="_gb_in", outputCol=out, handleInvalid="keep").transform(
-            df.withColumn("_gb_in", finite_double(value))).drop("_gb_in")
+            df.withColumn("_gb_in", finite_double(value) + 0.0)).drop("_gb_in")
     keys = list(cuts)
     ins = [f"_gb_in_{i}" for i in range(len(keys))]
     outs = [f"_gb_out_{i}" for i in range(len(keys))]
     staged = df.withColumns({
-        i: F.when(F.col(group) == F.lit(k), finite_double(value)) for i, k in zip(ins, keys)})
+        i: F.when(F.col(group) == F.lit(k), finite_double(value) + 0.0) for i, k in zip(ins, keys)})
     splits = [[-INF] + (cuts[k] or [0.0]) + [INF] for k in keys]
     bucketed = Bucketizer(splitsArray=splits, inputCols=ins, outputCols=outs,
                           handleInvalid="keep").transform(staged)

@@ -2,9 +2,8 @@
 
 Least-squares fits are the regression aggregates (``regr_slope`` and friends),
 one partial aggregate per group.  LOESS fits at each grid point need that
-point's neighbourhood radius, an order statistic of distances; it is found on
-the table of distinct x values (with counts and y sums) expanded by the grid,
-so the work is (grid points x distinct x values) per group, never pairs of rows.
+point's neighbourhood radius, an order statistic of distances; it is read off one
+table of ranked x values, so nothing is sorted per grid point.
 """
 
 from __future__ import annotations
@@ -16,8 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prepframe.context import write_table
 from prepframe.functions.columns import finite_double
 from prepframe.functions.distributions import t_quantile
+from prepframe.operators.joins import join_per_key
+from prepframe.operators.ranks import value_ranks
 
 
 def _xy(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
@@ -54,6 +56,25 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (), points:
                     (F.col("fit") + half).alias("upper"), "slope", "intercept", F.col("n").cast("bigint").alias("n"))
 
 
+def _neighbour_runs(ranked: DataFrame, by: Sequence[str], span: float) -> DataFrame:
+    """(by..., start, end) of every run of q = floor(span n), at least 3, neighbouring values in sorted order.
+
+    ``ranked`` has one row per distinct value with its count and the rows below it.  The end of a run is the value
+    q - 1 places after its start, looked up inside blocks of places; a value that fills several blocks has a row in each.
+    """
+    size = int(ranked.sparkSession.conf.get("prepframe.rowsPerBucket", "2000000"))
+    q = F.least(F.greatest(F.floor(span * F.col("n_group")), F.lit(3)), F.col("n_group"))
+    last = F.col("below") + q
+    block = F.explode(F.sequence(F.floor(F.col("below") / size), F.floor((F.col("below") + F.col("n") - 1) / size)))
+    held = ranked.select(*by, "below", F.col("value").alias("end"), block.alias("_block")).select(
+        *by, "_block", F.greatest(F.col("below") + 1, F.col("_block") * size + 1).alias("_place"), F.lit(None).cast("double").alias("start"), "end")
+    asked = ranked.where(last <= F.col("n_group")).select(
+        *by, F.floor((last - 1) / size).alias("_block"), last.alias("_place"), F.col("value").alias("start"), F.lit(None).cast("double").alias("end"))
+    so_far = Window.partitionBy(*by, "_block").orderBy("_place", F.col("start").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = held.unionByName(asked).withColumn("end", F.last("end", ignorenulls=True).over(so_far))
+    return found.where(F.col("start").isNotNull()).select(*by, "start", "end")
+
+
 def loess_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (), span: float = 0.75,
                 points: int = 80) -> DataFrame:
     """Local quadratic fit with tricube weights over the nearest ``span`` share of points.
@@ -63,39 +84,32 @@ def loess_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (), span: flo
     (1 - (d / dmax)^3)^3 for d < dmax.  The weighted quadratic in (x - x0) / dmax
     is solved by Cramer's rule; its constant term is the fit.  A singular
     system gives null.
+
+    The q nearest points are neighbours in sorted order, so dmax is the least reach of any run of q neighbours, and
+    the runs are the same for every grid point.  Both dmax and the sums of a fit are plain aggregates over the
+    distinct values: nothing is sorted per grid point, and only one row per task, group and grid point is shuffled.
     """
     by = list(by)
     d = _xy(df, x, y, by)
-    distinct = d.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_sy"))
-    st = d.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("mn"), F.max("_x").alias("mx"))
-    st = st.where(F.col("n") >= 3).withColumn("q", F.greatest(F.floor(span * F.col("n")), F.lit(3)))
-    grid = st.select(*by, "n", "q", "mn", "mx", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-    grid = grid.withColumn("x0", F.col("mn") + (F.col("point") - 1) * (F.col("mx") - F.col("mn")) / (points - 1))
-    if by:
-        cond = None
-        for k in by:
-            term = grid[k].eqNullSafe(distinct[k])
-            cond = term if cond is None else cond & term
-        pairs = grid.join(distinct, cond).select(*[grid[k] for k in by], "point", "x0", "q", "_x", "_c", "_sy")
-    else:
-        pairs = grid.crossJoin(distinct)
-    pairs = pairs.withColumn("_d", F.abs(F.col("_x") - F.col("x0")))
-    keys = by + ["point"]
-    run = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    cum = pairs.withColumn("_cum", F.sum("_c").over(run))
-    # The radius is the distance at which the running count first reaches q; every row of the
-    # (group, point) partition gets it through a second window, so no self-join is needed.
-    reach = F.when(F.col("_cum") >= F.col("q"), F.col("_d"))
-    w = cum.withColumn("dmax", F.min(reach).over(Window.partitionBy(*keys)))
-    tri = F.pow(1 - F.pow(F.col("_d") / F.col("dmax"), 3), 3)
-    wt = F.when((F.col("dmax") > 0) & (F.col("_d") < F.col("dmax")), tri).otherwise(F.lit(0.0))
-    t = (F.col("_x") - F.col("x0")) / F.when(F.col("dmax") > 0, F.col("dmax")).otherwise(F.lit(1.0))
-    w = w.withColumn("_w", wt).withColumn("_t", t)
-    cw, sy = F.col("_c") * F.col("_w"), F.col("_sy") * F.col("_w")
-    sums = w.groupBy(*keys, "x0").agg(
-        F.sum(cw).alias("s0"), F.sum(cw * F.col("_t")).alias("s1"), F.sum(cw * F.col("_t") ** 2).alias("s2"),
-        F.sum(cw * F.col("_t") ** 3).alias("s3"), F.sum(cw * F.col("_t") ** 4).alias("s4"),
-        F.sum(sy).alias("b0"), F.sum(sy * F.col("_t")).alias("b1"), F.sum(sy * F.col("_t") ** 2).alias("b2"))
+    ranked, _ = value_ranks(d, "_x", by)
+    ranked = write_table(ranked.where(F.col("n_group") >= 3), "trend-ranks")
+    ends = ranked.groupBy(*by).agg(F.min("value").alias("mn"), F.max("value").alias("mx"))
+    x0 = F.col("mn") + (F.col("point") - 1) * (F.col("mx") - F.col("mn")) / (points - 1)
+    runs = join_per_key(_neighbour_runs(ranked, by, span), ends, by, "inner")
+    runs = runs.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points)))).withColumn("x0", x0)
+    radii = runs.groupBy(*by, "point", "x0").agg(F.min(F.greatest(F.col("x0") - F.col("start"), F.col("end") - F.col("x0"))).alias("dmax"))
+    grid = radii.groupBy(*by).agg(F.collect_list(F.struct("point", "x0", "dmax")).alias("_grid"))
+    sums_y = d.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_sy"))
+    w = join_per_key(sums_y, grid, by, "inner").select(*by, "_x", "_c", "_sy", F.inline("_grid"))
+    w = w.withColumn("_t", (F.col("_x") - F.col("x0")) / F.when(F.col("dmax") > 0, F.col("dmax")).otherwise(F.lit(1.0)))
+    near = F.abs(F.col("_x") - F.col("x0")) < F.col("dmax")
+    rest = 1 - F.abs(F.col("_t") * F.col("_t") * F.col("_t"))
+    w = w.withColumn("_w", F.when(near, rest * rest * rest).otherwise(F.lit(0.0)))
+    cw, sy, t2 = F.col("_c") * F.col("_w"), F.col("_sy") * F.col("_w"), F.col("_t") * F.col("_t")
+    sums = w.groupBy(*by, "point", "x0").agg(
+        F.sum(cw).alias("s0"), F.sum(cw * F.col("_t")).alias("s1"), F.sum(cw * t2).alias("s2"),
+        F.sum(cw * t2 * F.col("_t")).alias("s3"), F.sum(cw * t2 * t2).alias("s4"),
+        F.sum(sy).alias("b0"), F.sum(sy * F.col("_t")).alias("b1"), F.sum(sy * t2).alias("b2"))
     s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
     b0, b1, b2 = F.col("b0"), F.col("b1"), F.col("b2")
     det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)
