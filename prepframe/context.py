@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Folder of each table that this process has written and not deleted, for as long as the DataFrame that reads it exists.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: Folders written inside each open ``scratch_tables`` block, the innermost last.
+_blocks: list[list[str]] = []
+
+
 def write_table(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder, in folders ``by`` its values, and return the written table.
 
@@ -38,7 +46,50 @@ def write_table(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("error").partitionBy(*by).parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _folders[table] = path
+    if _blocks:
+        _blocks[-1].append(path)
+    return table
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the tables that ``write_table`` writes inside the block when it ends.
+
+    Read or write all results inside the block: operators are lazy, and what they return may read such tables.  The
+    block gets a function that spares a table: ``table = keep(write_table(...))``.  It then belongs to the enclosing
+    block, if there is one.
+    """
+    written: list[str] = []
+
+    def keep(table: DataFrame) -> DataFrame:
+        written.remove(_folders[table])
+        if len(_blocks) > 1:
+            _blocks[-2].append(_folders[table])
+        return table
+
+    _blocks.append(written)
+    try:
+        yield keep
+    finally:
+        _blocks.remove(written)
+        for path in written:
+            _delete(spark, path)
+
+
+def delete_table(table: DataFrame) -> None:
+    """Delete a table that ``write_table`` returned in this process; nothing may read it any more."""
+    path = _folders.pop(table)
+    for written in _blocks:
+        if path in written:
+            written.remove(path)
+    _delete(table.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def rank_buckets(spark: SparkSession, rows: int) -> int:
