@@ -35,3 +35,10 @@ def test_constant_empty_and_non_finite_columns(spark):
     assert got == {"same": (2, 2.5, 2.5, [2], None, None), "none": (0, None, None, None, None, None),
                    "odd": (1, -1.0, -1.0, [1], None, None), "text": (0, None, None, None, None, None)}
     assert all(r["n"] == 0 for r in profile.column_shapes(df.limit(0), ["same"], ["text"]).collect())
+
+
+def test_classes_and_levels_are_counted_before_rows_are_shuffled(spark):
+    df = spark.range(0, 4000, 1, 2).selectExpr("CAST(id % 10 AS double) AS number", "CAST(id % 3 AS string) AS text")
+    counted = profile._batch_counts(df, {"number": [4.5], "text": None}).collect()
+    assert len(counted) == 2 * (2 + 3)  # two batches of rows, two classes, three levels
+    assert sum(r["n"] for r in counted if r["column_name"] == "number" and r["cell"] == "0") == 2000
