@@ -168,10 +168,11 @@ def repair_linked(located: DataFrame, rules: Sequence[Rule], preferred: Mapping[
 
     Each field takes its ``preferred`` value (by default the one it has) or the nearest value that the rules
     allow, given the fields that stay and those already settled.  Whole-number columns need rules whose bounds
-    are whole numbers.
+    are whole numbers.  Only rows with changed fields go through the search for new values.
     """
     known, preferred = complete(rules), dict(preferred or {})
-    opened = _with_numbers(located, known)
+    changes = F.coalesce(F.size("changed") > 0, F.lit(False))
+    opened = _with_numbers(located.where(changes), known)
     fields = [c for c in located.columns if NUMBER + c in opened.columns]
     opened = opened.withColumns({f"_wish_{c}": F.coalesce(finite_double(preferred[c]), F.col(NUMBER + c)) if c in preferred else F.col(NUMBER + c)
                                  for c in fields})
@@ -192,7 +193,7 @@ def repair_linked(located: DataFrame, rules: Sequence[Rule], preferred: Mapping[
             value = F.when((value <= low) | (value >= high), F.coalesce((low + high) / 2, low + 1, high - 1)).otherwise(value)
         opened = opened.withColumn(NUMBER + c, F.when(F.array_contains("changed", c), value).otherwise(F.col(NUMBER + c)))
     new = {c: F.when(F.array_contains("changed", c), F.col(NUMBER + c).cast(located.schema[c].dataType)).otherwise(F.col(c)) for c in fields}
-    return opened.withColumns(new).select(located.columns)
+    return located.where(~changes).unionByName(opened.withColumns(new).select(located.columns))
 
 
 def described(rule: Rule) -> str:

@@ -7,6 +7,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from tables import ODD, SMALL
 
 from prepframe.operators import linked_rules as lr
@@ -81,3 +82,14 @@ def test_repaired_sales_keep_every_rule(spark, folder):
             assert all(x >= 0 for x in areas if finite(x))
             if all(map(finite, areas)):
                 assert abs(areas[0] - sum(areas[1:])) <= 0.001
+
+
+def test_rows_without_changes_skip_the_search_for_new_values(spark):
+    @F.udf("double")
+    def wish(changed):
+        assert changed, "searched for a row that stays as it is"
+        return 5.0
+
+    located = spark.createDataFrame([(1, 2.0, []), (2, -1.0, ["a"]), (3, 4.0, None)], "id long, a double, changed array<string>")
+    repaired = lr.repair_linked(located, [lr.at_least("a", 0)], {"a": wish("changed")})
+    assert {r["id"]: r["a"] for r in repaired.collect()} == {1: 2.0, 2: 5.0, 3: 4.0}
