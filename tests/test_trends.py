@@ -72,3 +72,16 @@ def test_rank_correlations_of_columns_with_different_gaps(spark, small_blocks):
     for (a, b), (n, rho) in got.items():
         assert n == (frame[a].notna() & frame[b].notna()).sum()
         assert rho is None if "none" in (a, b) else rho == pytest.approx(want.loc[a, b], abs=1e-9)
+
+
+@pytest.mark.parametrize("broadcast", ["200000", "10"])
+def test_rank_correlations_count_rows_that_share_an_identifier(spark, broadcast):
+    rng = np.random.default_rng(9)
+    frame = pd.DataFrame({"a": rng.integers(0, 40, 300), "b": rng.integers(0, 5, 300)}).astype(float)
+    df = spark.createDataFrame([(i // 2, a, b) for i, (a, b) in enumerate(frame.itertuples(index=False, name=None))], "id long, a double, b double")
+    spark.conf.set("prepframe.broadcastRows", broadcast)
+    try:
+        got = {(r["var_a"], r["var_b"]): (r["n"], r["rho"]) for r in association.spearman_matrix(df, ["a", "b"], "id").collect()}
+    finally:
+        spark.conf.unset("prepframe.broadcastRows")
+    assert got["a", "b"] == (300, pytest.approx(frame["a"].rank().corr(frame["b"].rank()), abs=1e-9))
