@@ -15,7 +15,7 @@ from tables import to_pandas
 from pyspark.sql import functions as F
 
 from prepframe.functions.distributions import chi2_sf_value, normal_cdf, normal_quantile, t_quantile_value
-from prepframe.operators import association, charts, hypothesis, outliers, ranks, rules, trends
+from prepframe.operators import association, chained, charts, hypothesis, outliers, ranks, rules, trends
 from prepframe.operators.chained import chained_impute
 from prepframe.operators.knn import knn_impute, knn_neighbours
 from prepframe.operators.medcouple import medcouple
@@ -351,6 +351,19 @@ def test_chained_imputation_predicts_text_from_the_other_columns(spark):
     assert right > 0.9 > np.mean(port[::5] == "S")
 
 
+def test_chained_imputation_is_the_same_however_the_rows_are_cut(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(0, 30, 600).astype(float), rng.integers(0, 4, 600)
+    x[:250] = 7.0  # many donors share one prediction
+    rows = [(i, float(x[i]), None if i % 4 == 0 else float(x[i] + y[i]), None if i % 7 == 0 else "pqrs"[y[i]]) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, x double, z double, g string")
+    found = []
+    for size in (1000, 40):
+        monkeypatch.setattr(chained, "PART_ROWS", size)
+        found.append({r["id"]: (r["z"], r["g"]) for r in chained.chained_impute(df, "id", ["x", "z"], ["g"], iterations=1).collect()})
+    assert found[0] == found[1]
+
+
 def test_rules_flag_and_localize_minimal_fields(spark):
     rows = [(1, 100.0, 50.0, 60.0), (2, -5.0, 50.0, 40.0), (3, 10.0, 40.0, 30.0), (4, None, 20.0, 10.0)]
     df = spark.createDataFrame(rows, "id long, price double, living double, first double")
